@@ -9,7 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adrlens.operators import disproportionality as dp
 from adrlens.operators import indicators as ind
+from adrlens.operators import profiles as pf
+from adrlens.operators import quality as qa
+from adrlens.operators import sketches as sk
+from adrlens.operators import terms as tm
+from adrlens.operators import trends as tr
 from adrlens.operators.normalize import normalize_reports as _normalize
 from adrlens.sources.tables import read_reports
 
@@ -81,3 +87,154 @@ def hospitalization_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
 def fatality_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fatality rate per drug with more than ten reports."""
     return ind.fatality_by_drug(_reports(spark, data_dir))
+
+
+
+def drug_safety_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every per-drug indicator side by side."""
+    return pf.drug_safety_profile(read_reports(spark, data_dir))
+
+
+def drug_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports and severe reports per drug and month."""
+    return pf.drug_monthly_reports(read_reports(spark, data_dir))
+
+
+def monthly_severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volume, severe volume, mean seriousness and fatality rate."""
+    return pf.monthly_severity_trend(read_reports(spark, data_dir))
+
+
+def top_risk_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty drugs with the highest risk score."""
+    return pf.top_risk_drugs(read_reports(spark, data_dir))
+
+
+def top_signals_per_drug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drug's five reactions with the highest signal score."""
+    return pf.top_signals_per_drug(read_reports(spark, data_dir))
+
+
+def manufacturer_drug_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk score per manufacturer and drug."""
+    return pf.manufacturer_drug_risk(read_reports(spark, data_dir))
+
+
+def drug_class_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk score and distinct drugs per pharmacologic class."""
+    return pf.drug_class_risk(read_reports(spark, data_dir))
+
+
+def recovery_rate_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovered share per drug with more than ten reports."""
+    return pf.recovery_rate_by_drug(read_reports(spark, data_dir))
+
+
+def country_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports, severe reports and fatality rate per country."""
+    return pf.country_report_summary(read_reports(spark, data_dir))
+
+
+def age_sex_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports and mean seriousness per age group and sex."""
+    return pf.age_sex_severity(read_reports(spark, data_dir))
+
+
+def seriousness_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per seriousness score and severity label."""
+    return pf.seriousness_histogram(read_reports(spark, data_dir))
+
+
+def distinct_reports_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report rows against distinct report numbers per drug."""
+    return pf.distinct_reports_by_drug(read_reports(spark, data_dir))
+
+
+def serious_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw seriousness answer with its rows and label."""
+    return qa.serious_value_audit(read_reports(spark, data_dir))
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and distinct values per column."""
+    return qa.column_null_profile(read_reports(spark, data_dir))
+
+
+def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report numbers on several rows, with versions and date range."""
+    return qa.duplicate_report_audit(read_reports(spark, data_dir))
+
+
+def deduplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct report row once."""
+    return qa.deduplicate_rows(read_reports(spark, data_dir))
+
+
+def latest_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each report number."""
+    return qa.latest_report_versions(read_reports(spark, data_dir))
+
+
+def drug_name_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug names spelled several ways."""
+    return qa.drug_name_variant_audit(read_reports(spark, data_dir))
+
+
+def suspected_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different report numbers describing the same case."""
+    return qa.suspected_duplicate_cases(read_reports(spark, data_dir))
+
+
+def flag_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seriousness answer against the criteria flags."""
+    return qa.flag_consistency_audit(read_reports(spark, data_dir))
+
+
+def age_group_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported age group against the age."""
+    return qa.age_group_consistency(read_reports(spark, data_dir))
+
+
+def reaction_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions and rows per listed reaction term."""
+    return tm.reaction_term_frequency(read_reports(spark, data_dir))
+
+
+def drug_reaction_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports per drug and listed reaction term."""
+    return tm.drug_reaction_term_counts(read_reports(spark, data_dir))
+
+
+def reaction_term_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows listing two reaction terms together."""
+    return tm.reaction_term_pairs(read_reports(spark, data_dir))
+
+
+def monthly_drug_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drug and month, reports against the previous month."""
+    return tr.monthly_drug_trend(read_reports(spark, data_dir))
+
+
+def disproportionality_prr_ror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PRR and ROR per drug and reaction."""
+    return dp.disproportionality_prr_ror(read_reports(spark, data_dir))
+
+
+def ebgm_shrinkage_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empirical Bayes shrunk signal scores per drug and reaction."""
+    return dp.ebgm_shrinkage_signals(read_reports(spark, data_dir))
+
+
+def approx_distinct_reports_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct report numbers per drug."""
+    return sk.approx_distinct_reports_by_drug(read_reports(spark, data_dir))
+
+
+def approx_age_quantiles_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate age median and 90th percentile per age group."""
+    return sk.approx_age_quantiles_by_group(read_reports(spark, data_dir))
+
+
+def heavy_hitter_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drugs on at least one percent of all rows."""
+    return sk.heavy_hitter_drugs(read_reports(spark, data_dir))

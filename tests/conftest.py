@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -59,6 +60,10 @@ def _norm(v):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
