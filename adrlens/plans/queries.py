@@ -238,3 +238,46 @@ def approx_age_quantiles_by_group(spark: SparkSession, data_dir: str) -> DataFra
 def heavy_hitter_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drugs on at least one percent of all rows."""
     return sk.heavy_hitter_drugs(read_reports(spark, data_dir))
+
+
+# ---- CSV publication and export --------------------------------------------
+
+
+def reports_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report table written as CSV and read back with the fixed schema."""
+    from adrlens.session import new_run_folder
+    from adrlens.sinks.csv_export import write_reports_csv
+    from adrlens.sources.csv_reports import read_reports_csv
+
+    folder = new_run_folder(spark, "csv-roundtrip")
+    write_reports_csv(read_reports(spark, data_dir), folder)
+    return read_reports_csv(spark, folder)
+
+
+def csv_chunk_export(spark: SparkSession, data_dir: str, chunk_size: int = 5000) -> DataFrame:
+    """Export the report table as numbered CSV chunks; one summary row per chunk."""
+    from adrlens.session import new_run_folder
+    from adrlens.sinks.csv_export import chunk_summary, export_csv_chunks
+
+    folder = new_run_folder(spark, "chunks")
+    export_csv_chunks(read_reports(spark, data_dir), folder, "report_id", chunk_size)
+    return chunk_summary(read_chunks(spark, folder))
+
+
+def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported chunks read back, with their ``chunk`` number."""
+    from pyspark.sql import functions as F
+
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    from adrlens.schema import RAW_SCHEMA
+    from adrlens.sources.csv_reports import CSV_READ_OPTIONS
+
+    schema = StructType(RAW_SCHEMA.fields + [StructField("chunk", IntegerType(), True)])
+    return (
+        spark.read.options(**CSV_READ_OPTIONS)
+        .option("multiLine", "true")
+        .schema(schema)
+        .csv(folder)
+        .withColumn("chunk", F.col("chunk").cast("int"))
+    )
