@@ -281,3 +281,27 @@ def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
         .csv(folder)
         .withColumn("chunk", F.col("chunk").cast("int"))
     )
+
+
+# ---- delivered file feed, from landed lines -------------------------------
+
+
+def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header check, data records and malformed records per delivered file."""
+    from adrlens.sources import feed
+    from adrlens.sources.tables import read_feed_files, read_feed_lines
+
+    return feed.feed_file_audit(read_feed_files(spark, data_dir), read_feed_lines(spark, data_dir))
+
+
+def feed_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed records of the delivered files, written aside with their reason."""
+    from adrlens.session import new_run_folder
+    from adrlens.sources import feed
+    from adrlens.sources.tables import read_feed_lines
+
+    folder = new_run_folder(spark, "quarantine")
+    records = feed.feed_records(read_feed_lines(spark, data_dir)).checkpoint(eager=True)
+    feed.quarantine_records(records).write.mode("overwrite").parquet(f"{folder}/quarantined")
+    feed.well_formed_records(records).write.mode("overwrite").parquet(f"{folder}/accepted")
+    return spark.read.parquet(f"{folder}/quarantined")
