@@ -14,13 +14,15 @@ from adrlens.functions.labels import (
 from adrlens.schema import NORMALIZED_COLUMNS
 
 
-def normalize_reports(raw: DataFrame) -> DataFrame:
+def normalize_reports(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Select, rename and derive the 13 analysis columns; keep every row.
 
     Works unchanged on a batch or a streaming DataFrame. Text is passed
-    through untrimmed and in its original case.
+    through untrimmed and in its original case. Columns named in ``carry``
+    (such as the source file of each record) are kept in front.
     """
     return raw.select(
+        *[F.col(c) for c in carry],
         F.col("report_id"),
         F.col("receive_date").alias("report_date"),
         F.col("suspect_drug").alias("drug_name"),

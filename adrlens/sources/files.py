@@ -45,3 +45,16 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
     _, dst = _filesystem(spark, destination)
     if not fs.rename(src, dst):
         raise OSError(f"could not move {source} to {destination}")
+
+
+def list_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Directories matching a glob pattern, by path."""
+    fs, hpath = _filesystem(spark, pattern)
+    statuses = fs.globStatus(hpath) or []
+    return sorted(s.getPath().toString() for s in statuses if s.isDirectory())
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a directory and its parents."""
+    fs, hpath = _filesystem(spark, path)
+    fs.mkdirs(hpath)
