@@ -4,8 +4,8 @@ batch indicators.
 Instead of grouping the reports eleven times, the job makes one pass that
 aggregates the normalised reports to the (drug, reaction, month) grain,
 carrying every partial count and sum the indicators need. That table is
-checkpointed to the shared folder, and each indicator is a small rollup
-of it. The base keeps both the report count and the row count of severe
+written to the shared folder, and each indicator is a small rollup of it;
+the eleven results are then written as concurrent jobs. The base keeps both the report count and the row count of severe
 rows, so a drug, reaction or month whose severe rows all lack a report
 number still appears with 0, as it does when grouped directly.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from adrlens.functions.labels import SEVERE, report_month, weighted_score
 from adrlens.operators.aggregates import MIN_REPORTS, RISK_WEIGHTS, SIGNAL_WEIGHTS, order_result
 from adrlens.operators.normalize import normalize_reports
+from adrlens.session import new_run_folder
 from adrlens.sinks.results import ResultTarget, publish_results, read_result
 from adrlens.sources.csv_reports import read_reports_csv
 
@@ -148,21 +149,16 @@ def indicators_from_base(base: DataFrame, more_than: int = MIN_REPORTS) -> dict[
     }
 
 
-def publication_summary(spark: SparkSession, target: ResultTarget, names: list[str]) -> DataFrame:
-    """Per published result read back: its name, rows and summed count column."""
-    parts = []
-    for name in names:
-        parts.append(
-            read_result(spark, name, target).agg(
-                F.lit(name).alias("result_name"),
-                F.count(F.lit(1)).alias("num_rows"),
-                F.coalesce(F.sum(COUNT_COLUMNS[name]), F.lit(0)).cast("long").alias("total_count"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+SUMMARY_SCHEMA = "result_name string, num_rows bigint, total_count bigint"
+
+
+def read_back_summary(spark: SparkSession, target: ResultTarget, name: str) -> tuple[str, int, int]:
+    """A published result read back: its name, rows and summed count column."""
+    row = read_result(spark, name, target).agg(
+        F.count(F.lit(1)).alias("num_rows"),
+        F.coalesce(F.sum(COUNT_COLUMNS[name]), F.lit(0)).cast("long").alias("total_count"),
+    ).first()
+    return name, int(row["num_rows"]), int(row["total_count"])
 
 
 def run_batch_indicators(
@@ -179,9 +175,20 @@ def run_batch_indicators(
     is attempted; failures are raised together afterwards.
     """
     reports = normalize_reports(read_reports_csv(spark, input_path, multi_line=multi_line))
-    base = indicator_base(reports).checkpoint(eager=True)
+    # The one pass over the input, written as a table in the shared folder:
+    # the eleven rollups read it, and a lost executor re-reads it instead
+    # of re-parsing the CSV.
+    base_path = f"{new_run_folder(spark, 'indicator-base')}/base"
+    indicator_base(reports).write.parquet(base_path)
+    base = spark.read.parquet(base_path)
     total_rows = base.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
     if total_rows == 0:
-        return spark.createDataFrame([], "result_name string, num_rows bigint, total_count bigint")
-    names = publish_results(indicators_from_base(base, more_than), target)
-    return publication_summary(spark, target, names)
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    summaries = publish_results(
+        indicators_from_base(base, more_than),
+        target,
+        after_write=lambda name: read_back_summary(spark, target, name),
+    )
+    # Eleven summary rows, one per published result.
+    rows = [summaries[name] for name in COUNT_COLUMNS if name in summaries]
+    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
