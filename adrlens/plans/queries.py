@@ -305,3 +305,43 @@ def feed_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     feed.quarantine_records(records).write.mode("overwrite").parquet(f"{folder}/quarantined")
     feed.well_formed_records(records).write.mode("overwrite").parquet(f"{folder}/accepted")
     return spark.read.parquet(f"{folder}/quarantined")
+
+
+# ---- learned summaries --------------------------------------------------------
+
+
+def fatality_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the fatality model on training rows, save it, score the held-out rows.
+
+    The held-out area under the ROC curve is written next to the model.
+    """
+    from adrlens.operators import models
+    from adrlens.session import new_run_folder
+
+    work = new_run_folder(spark, "fatality-model")
+    raw = read_reports(spark, data_dir)
+    fitted = models.fit_fatality_model(raw, f"{work}/model")
+    fitted.write_metrics(spark, f"{work}/metrics")
+    return models.score_fatality(raw, fitted.path)
+
+
+def severity_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the seriousness-answer model, save it, score unlabelled and held-out rows.
+
+    The held-out accuracy is written next to the model.
+    """
+    from adrlens.operators import models
+    from adrlens.session import new_run_folder
+
+    work = new_run_folder(spark, "severity-model")
+    raw = read_reports(spark, data_dir)
+    fitted = models.fit_severity_model(raw, f"{work}/model")
+    fitted.write_metrics(spark, f"{work}/metrics")
+    return models.score_severity(raw, fitted.path)
+
+
+def drug_reaction_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of drugs with similar reaction mixes."""
+    from adrlens.operators import models
+
+    return models.drug_reaction_profile_clusters(read_reports(spark, data_dir))
