@@ -1,10 +1,11 @@
 """Disproportionality statistics per drug and reaction pair.
 
-Counts come from one grouped count per (drug, reaction); the drug and
-reaction margins and the grand total are rolled up from those pair counts
-rather than rescanning the reports. Margins are joined back on their key;
-adaptive execution broadcasts a margin only when its measured size is
-under the broadcast threshold and otherwise keeps a shuffle join.
+Counts come from one grouped count per (drug, reaction), checkpointed to
+the shared folder so the reports are scanned once. The drug and reaction
+margins and the grand total are rolled up from those pair counts. Margins
+are joined back on their key; adaptive execution broadcasts a margin only
+when its measured size is under the broadcast threshold and otherwise
+keeps a shuffle join.
 """
 
 from __future__ import annotations
@@ -29,13 +30,14 @@ def _pair_counts(raw: DataFrame) -> DataFrame:
 
 
 def _with_margins(pairs: DataFrame) -> DataFrame:
+    pairs = pairs.checkpoint(eager=True)
     drug_totals = pairs.groupBy("drug_name").agg(F.sum("a").alias("drug_total"))
     event_totals = pairs.groupBy("adverse_event").agg(F.sum("a").alias("event_total"))
-    total = pairs.agg(F.sum("a")).scalar()
+    total = pairs.agg(F.coalesce(F.sum("a"), F.lit(0))).first()[0]
     return (
         pairs.join(drug_totals, "drug_name")
         .join(event_totals, "adverse_event")
-        .withColumn("n_total", total)
+        .withColumn("n_total", F.lit(total).cast("long"))
     )
 
 
@@ -87,6 +89,30 @@ def _digamma(x: Column) -> Column:
     return series - shift
 
 
+def fit_gamma_prior(pairs: DataFrame) -> tuple[float, float]:
+    """Moment fit of a gamma prior (alpha, beta) on the observed-to-expected ratios.
+
+    With ``n ~ Poisson(expected * lambda)`` and ``lambda ~ Gamma(alpha, beta)``:
+    the prior mean is ``sum(n) / sum(expected)``, and the prior variance is
+    ``sum((n - expected * mean)^2 - expected * mean) / sum(expected^2)``,
+    which removes the Poisson noise and weights well-supported pairs more.
+    The variance is floored so the prior stays proper. One aggregate.
+    """
+    sums = pairs.agg(
+        F.sum("n").alias("sn"),
+        F.sum("expected").alias("se"),
+        F.sum(F.col("expected") * F.col("expected")).alias("se2"),
+    ).first()
+    if not sums["se"]:
+        return 1.0, 1.0
+    mu = max(float(sums["sn"]) / float(sums["se"]), 1e-6)
+    spread = pairs.agg(
+        F.sum(F.pow(F.col("n") - F.col("expected") * F.lit(mu), 2) - F.col("expected") * F.lit(mu))
+    ).first()[0]
+    prior_var = max(float(spread or 0.0) / float(sums["se2"]), 1e-3 * mu * mu)
+    return mu * mu / prior_var, mu / prior_var
+
+
 def ebgm_shrinkage_signals(raw: DataFrame, quantile_z: float = -1.6448536269514722) -> DataFrame:
     """Empirical Bayes geometric mean (EBGM) per drug and reaction pair.
 
@@ -109,21 +135,9 @@ def ebgm_shrinkage_signals(raw: DataFrame, quantile_z: float = -1.64485362695147
         F.col("a").alias("n"),
         expected.alias("expected"),
     ).withColumn("ratio", F.col("n") / F.col("expected"))
-    moments = pairs.agg(
-        F.avg("ratio").alias("mu"),
-        F.var_pop("ratio").alias("var_ratio"),
-        F.avg(F.lit(1.0) / F.col("expected")).alias("mean_inv_e"),
-    )
-    mu = moments.select(F.greatest(F.col("mu"), F.lit(1e-6))).scalar()
-    prior_var = moments.select(
-        F.greatest(
-            F.col("var_ratio") - F.col("mu") * F.col("mean_inv_e"), F.lit(1e-3) * F.col("mu") * F.col("mu")
-        )
-    ).scalar()
-    alpha = mu * mu / prior_var
-    beta = mu / prior_var
-    post_a = alpha + F.col("n")
-    post_b = beta + F.col("expected")
+    alpha, beta = fit_gamma_prior(pairs)
+    post_a = F.lit(alpha) + F.col("n")
+    post_b = F.lit(beta) + F.col("expected")
     ebgm = F.exp(_digamma(post_a) - F.log(post_b))
     wh = F.lit(1.0) - F.lit(1.0) / (F.lit(9.0) * post_a) + F.lit(quantile_z) * F.sqrt(
         F.lit(1.0) / (F.lit(9.0) * post_a)

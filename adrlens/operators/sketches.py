@@ -41,12 +41,12 @@ def heavy_hitter_drugs(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     Per-drug counts are combined in each task before the shuffle, so memory
     is bounded by the number of drugs per task and spills beyond it; the
     counts are exact, which is within any error allowance. The total row
-    count is rolled up from the same per-drug counts (NULL drug included).
+    count needs no columns, so on Parquet it is answered from file footers.
     """
     counts = raw.groupBy(F.col("suspect_drug").alias("drug_name")).agg(
         F.count(F.lit(1)).alias("estimated_rows")
     )
-    total = counts.agg(F.sum("estimated_rows")).scalar()
+    total = raw.select(F.count(F.lit(1))).scalar()
     return counts.where(
         F.col("drug_name").isNotNull() & (F.col("estimated_rows") >= total * F.lit(min_share))
     ).select("drug_name", "estimated_rows", (F.col("estimated_rows") / total).alias("share"))

@@ -4,6 +4,7 @@ shrinkage against the raw observed-to-expected ratio."""
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from adrlens.operators import disproportionality as dp
 from adrlens.operators import quality as qa
@@ -90,12 +91,15 @@ def test_latest_versions_properties(spark, folder):
 def test_ebgm_shrinks_toward_prior(spark):
     raw = read_reports(spark, data_dir("sf0.01"))
     got = dp.ebgm_shrinkage_signals(raw).toPandas()
-    assert (got.ebgm > 0).all() and (got.eb05 <= got.ebgm + 1e-9).all()
-    mean_ratio = got.observed_to_expected.mean()
-    # Each shrunk value lies between the pair's own ratio and the prior mean, loosely.
-    lo = pd.concat([got.observed_to_expected, pd.Series([mean_ratio] * len(got))], axis=1).min(axis=1)
-    hi = pd.concat([got.observed_to_expected, pd.Series([mean_ratio] * len(got))], axis=1).max(axis=1)
-    inside = (got.ebgm >= lo * 0.5) & (got.ebgm <= hi * 1.5)
-    assert inside.mean() > 0.95
-    single = got[got.n == 1]
-    assert (single.ebgm < single.observed_to_expected).mean() > 0.9
+    pairs = spark.createDataFrame(got[["n", "expected"]]).withColumn("ratio", F.col("n") / F.col("expected"))
+    alpha, beta = dp.fit_gamma_prior(pairs)
+    prior_mean = alpha / beta
+    post_mean = (alpha + got.n) / (beta + got.expected)
+    lo = got.observed_to_expected.clip(upper=prior_mean)
+    hi = got.observed_to_expected.clip(lower=prior_mean)
+    assert ((post_mean >= lo - 1e-9) & (post_mean <= hi + 1e-9)).all()
+    assert (got.ebgm <= post_mean + 1e-9).all() and (got.ebgm > 0).all()
+    assert (got.eb05 <= got.ebgm + 1e-9).all()
+    # A pair seen once with a large ratio is pulled far below it.
+    lucky = got[(got.n == 1) & (got.observed_to_expected > 10 * prior_mean)]
+    assert (lucky.ebgm < lucky.observed_to_expected / 2).all()
