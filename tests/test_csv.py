@@ -121,3 +121,23 @@ def test_chunk_export_of_reports(spark):
         """
     ).df()
     assert_same_rows(summary, expected)
+
+
+def test_numbering_spreads_a_hot_key_and_copies(spark):
+    from pyspark.sql import functions as F
+
+    from adrlens.sinks.csv_export import number_rows
+
+    # A made-up extract where one report number holds a third of the rows
+    # and another block of rows are identical copies.
+    hot = [_row(report_id="HOT", receive_date=f"d{i}") for i in range(400)]
+    copies = [_row(report_id="COPY")] * 400
+    rest = [_row(report_id=f"{i:05d}") for i in range(400)]
+    df = spark.createDataFrame(hot + copies + rest, RAW_SCHEMA).repartition(4)
+    numbered = number_rows(df, "report_id")
+    idx = sorted(r.row_index for r in numbered.select("row_index").collect())
+    assert idx == list(range(1200))
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 1200 * 0.9
+    ordered = [r.report_id for r in numbered.orderBy("row_index").collect()]
+    assert ordered == sorted(ordered)
