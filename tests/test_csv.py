@@ -134,10 +134,15 @@ def test_numbering_spreads_a_hot_key_and_copies(spark):
     copies = [_row(report_id="COPY")] * 400
     rest = [_row(report_id=f"{i:05d}") for i in range(400)]
     df = spark.createDataFrame(hot + copies + rest, RAW_SCHEMA).repartition(4)
-    numbered = number_rows(df, "report_id")
-    idx = sorted(r.row_index for r in numbered.select("row_index").collect())
+    # Keep the range partitions as planned rather than merged for their small size.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = number_rows(df, "report_id")
+        sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+        idx = sorted(r.row_index for r in numbered.select("row_index").collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert idx == list(range(1200))
-    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 1200 * 0.9
+    assert max(sizes) < 1200 * 0.5
     ordered = [r.report_id for r in numbered.orderBy("row_index").collect()]
     assert ordered == sorted(ordered)
