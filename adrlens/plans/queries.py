@@ -171,8 +171,12 @@ def deduplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of each report number."""
-    return qa.latest_report_versions(read_reports(spark, data_dir))
+    """The current version of each report number, written as a table and read back."""
+    from adrlens.session import new_run_folder
+
+    path = f"{new_run_folder(spark, 'current-versions')}/latest_report_versions"
+    qa.latest_report_versions(read_reports(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def drug_name_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,10 +304,15 @@ def feed_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     from adrlens.sources import feed
     from adrlens.sources.tables import read_feed_lines
 
+    from adrlens.operators.normalize import normalize_reports as normalize
+
     folder = new_run_folder(spark, "quarantine")
-    records = feed.feed_records(read_feed_lines(spark, data_dir)).checkpoint(eager=True)
+    records_path = f"{folder}/records"
+    feed.feed_records(read_feed_lines(spark, data_dir)).write.parquet(records_path)
+    records = spark.read.parquet(records_path)
     feed.quarantine_records(records).write.mode("overwrite").parquet(f"{folder}/quarantined")
-    feed.well_formed_records(records).write.mode("overwrite").parquet(f"{folder}/accepted")
+    accepted = normalize(feed.well_formed_records(records), carry=("file_id", "line_no"))
+    accepted.write.mode("overwrite").parquet(f"{folder}/normalized")
     return spark.read.parquet(f"{folder}/quarantined")
 
 

@@ -162,3 +162,28 @@ def test_stream_over_table_folder(spark, scratch):
     got = stream_queries.population_at_risk(spark, folder).toPandas()
     expected = ind.population_at_risk(normalize_reports(src)).toPandas()
     assert_same_rows(got, expected)
+
+
+def test_ingest_takes_each_file_once(spark, scratch):
+    from adrlens.sources.feed import stream_feed_folder
+    from adrlens.streaming.feed import read_ingested, start_feed_ingest
+
+    inbox = os.path.join(scratch, "inbox")
+    now = time.time() - 1000
+    _drop_file(spark, inbox, EDGE_ROWS[0:3], "1.csv", now)
+    manifest = spark.createDataFrame([(1, "1.csv"), (2, "2.csv")], "file_id long, file_name string")
+    table, ckpt = os.path.join(scratch, "reports"), os.path.join(scratch, "ck")
+
+    def run():
+        start_feed_ingest(stream_feed_folder(spark, inbox, manifest), table, ckpt, available_now=True).awaitTermination()
+
+    run()
+    assert read_ingested(spark, table).count() == 11
+    run()  # a rerun finds nothing new
+    assert read_ingested(spark, table).count() == 11
+    _drop_file(spark, inbox, EDGE_ROWS[3:5], "2.csv", now + 10)
+    run()
+    got = read_ingested(spark, table)
+    assert got.count() == 22
+    assert {r.file_id for r in got.select("file_id").distinct().collect()} == {1, 2}
+    assert got.columns[:2] == ["file_id", "report_id"]
