@@ -154,3 +154,51 @@ def ebgm_shrinkage_signals(raw: DataFrame, quantile_z: float = -1.64485362695147
     )
 
 
+
+
+# Screening thresholds of the classic PRR signal rule: at least 3 reports,
+# PRR of at least 2 and a chi-square of at least 4.
+SIGNAL_MIN_REPORTS = 3
+SIGNAL_MIN_PRR = 2.0
+SIGNAL_MIN_CHI_SQUARE = 4.0
+
+
+def prr_signal_criteria(raw: DataFrame) -> DataFrame:
+    """PRR with its 95% confidence interval, Yates-corrected chi-square and
+    the screening flag, per drug and reaction pair with at least 3 reports.
+
+    ``prr_lower95`` and ``prr_upper95`` use the log-normal interval
+    ``exp(ln(prr) -/+ 1.96 * sqrt(1/a - 1/(a+b) + 1/c - 1/(c+d)))``. The
+    chi-square is the Yates-corrected statistic of the two-by-two table.
+    ``is_signal`` is true when a >= 3, PRR >= 2 and chi-square >= 4.
+    Undefined values (a zero cell in a divisor) are NULL.
+    """
+    t = disproportionality_prr_ror(raw, SIGNAL_MIN_REPORTS)
+
+    def dbl(name: str) -> Column:
+        return F.col(name).cast("double")
+
+    a, b, c, d = dbl("a"), dbl("b"), dbl("c"), dbl("d")
+    n = a + b + c + d
+    se = F.sqrt(
+        F.try_divide(F.lit(1.0), a) - F.try_divide(F.lit(1.0), a + b)
+        + F.try_divide(F.lit(1.0), c) - F.try_divide(F.lit(1.0), c + d)
+    )
+    log_prr = F.when(F.col("prr") > 0, F.log(F.col("prr")))
+    yates = F.pow(F.greatest(F.abs(a * d - b * c) - n / F.lit(2.0), F.lit(0.0)), 2) * n
+    chi = F.try_divide(yates, (a + b) * (c + d) * (a + c) * (b + d))
+    out = t.select(
+        "drug_name",
+        "adverse_event",
+        "a",
+        "prr",
+        F.exp(log_prr - F.lit(1.96) * se).alias("prr_lower95"),
+        F.exp(log_prr + F.lit(1.96) * se).alias("prr_upper95"),
+        chi.alias("chi_square"),
+    )
+    flag = (
+        (F.col("a") >= SIGNAL_MIN_REPORTS)
+        & (F.col("prr") >= SIGNAL_MIN_PRR)
+        & (F.col("chi_square") >= SIGNAL_MIN_CHI_SQUARE)
+    )
+    return out.withColumn("is_signal", F.coalesce(flag, F.lit(False)))

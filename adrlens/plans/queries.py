@@ -354,3 +354,8 @@ def drug_reaction_profile_clusters(spark: SparkSession, data_dir: str) -> DataFr
     from adrlens.operators import models
 
     return models.drug_reaction_profile_clusters(read_reports(spark, data_dir))
+
+
+def prr_signal_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PRR with 95% interval, chi-square and the screening flag per pair."""
+    return dp.prr_signal_criteria(read_reports(spark, data_dir))
