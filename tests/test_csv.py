@@ -4,7 +4,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import Row
 
 from adrlens.plans import queries
 from adrlens.schema import RAW_COLUMNS, RAW_SCHEMA
