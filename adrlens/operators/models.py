@@ -39,7 +39,24 @@ CATEGORICAL = (
     "suspect_drug", "primary_reaction", "manufacturer", "pharm_class", "drug_route",
     "drug_count_category", "age_group", "patient_sex", "country", "brand_name",
 )
-NUMERIC = ("patient_age_years", "patient_weight_kg", "num_reactions", "num_drugs")
+# Numeric fields enter as bands (categorical), which tolerates impossible
+# values such as ages of 720 and needs no scaling.
+BANDS = (
+    ("patient_age_years", 10.0, 0.0, 130.0),
+    ("patient_weight_kg", 20.0, 0.0, 300.0),
+    ("num_reactions", 1.0, 0.0, 10.0),
+    ("num_drugs", 1.0, 0.0, 10.0),
+)
+NUMERIC: tuple[str, ...] = ()
+
+
+def _band(col: str, width: float, low: float, high: float) -> F.Column:
+    v = F.col(col).cast("double")
+    return (
+        F.when(v.isNull(), F.lit(None).cast("string"))
+        .when((v < low) | (v > high), F.lit("out_of_range"))
+        .otherwise(F.floor(F.least(v, F.lit(high)) / F.lit(width)).cast("string"))
+    )
 
 
 @dataclass
@@ -76,12 +93,15 @@ def _feature_stages(categorical, numeric, term_columns) -> list:
     return stages
 
 
+BAND_COLUMNS = tuple(f"{c}_band" for c, *_ in BANDS)
+
+
 def _prepare(raw: DataFrame, term_columns) -> DataFrame:
     out = raw
     for col in term_columns:
         out = out.withColumn(f"{col}_terms", F.coalesce(reaction_terms(col), F.array().cast("array<string>")))
-    for col in NUMERIC:
-        out = out.withColumn(col, F.col(col).cast("double"))
+    for col, width, low, high in BANDS:
+        out = out.withColumn(f"{col}_band", _band(col, width, low, high))
     return out
 
 
@@ -102,8 +122,8 @@ def fit_fatality_model(raw: DataFrame, model_path: str, max_iter: int = 40) -> F
     data = _prepare(raw, ["reactions", "drug_indication"])
     train = data.where(~F.coalesce(fatality_test_rows(), F.lit(False)) & F.col("is_fatal").isNotNull())
     train = train.withColumn("label", F.col("is_fatal").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
-    stages = _feature_stages(CATEGORICAL, NUMERIC, ["reactions", "drug_indication"])
-    lr = LogisticRegression(maxIter=max_iter, regParam=1e-3, elasticNetParam=0.0, standardization=False)
+    stages = _feature_stages(CATEGORICAL + BAND_COLUMNS, NUMERIC, ["reactions", "drug_indication"])
+    lr = LogisticRegression(maxIter=max_iter, regParam=1e-4, elasticNetParam=0.0, standardization=False)
     model = Pipeline(stages=stages + [lr]).fit(train)
     train.unpersist()
     model.write().overwrite().save(model_path)
@@ -156,7 +176,7 @@ def fit_severity_model(raw: DataFrame, model_path: str, max_iter: int = 40) -> F
     data = _severity_prepare(raw).withColumn("label", severity_label())
     train = data.where(F.col("label").isNotNull() & ~F.coalesce(severity_test_rows(), F.lit(False)))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    stages = _feature_stages(SEVERITY_CATEGORICAL, NUMERIC, ["serious_flags", "reactions"])
+    stages = _feature_stages(SEVERITY_CATEGORICAL + BAND_COLUMNS, NUMERIC, ["serious_flags", "reactions"])
     lr = LogisticRegression(maxIter=max_iter, regParam=1e-3, standardization=False)
     model = Pipeline(stages=stages + [lr]).fit(train)
     train.unpersist()
