@@ -187,3 +187,32 @@ def test_ingest_takes_each_file_once(spark, scratch):
     assert got.count() == 22
     assert {r.file_id for r in got.select("file_id").distinct().collect()} == {1, 2}
     assert got.columns[:2] == ["file_id", "report_id"]
+
+
+def test_weekly_counts_equal_brute_force_over_the_table(spark):
+    import datetime
+
+    import pandas as pd
+
+    from adrlens.functions.dates import receive_day
+
+    path = data_dir("sf0.001")
+    got = stream_queries.stream_weekly_reports_watermarked(spark, path, lateness="30 days").toPandas()
+    rows = spark.read.parquet(os.path.join(path, "drug_event_reports.parquet")).select(
+        "suspect_drug", "report_id", receive_day("receive_date").alias("day")
+    ).toPandas()
+    rows = rows[rows.day.notna()]
+    # Weeks start on Monday; the last watermark is the latest day less the lateness.
+    rows["week_start"] = rows.day.map(lambda d: d - datetime.timedelta(days=d.weekday()))
+    watermark = rows.day.max() - datetime.timedelta(days=30)
+    closed = rows[rows.week_start + datetime.timedelta(days=7) <= watermark]
+    want = (
+        closed.groupby(["suspect_drug", "week_start"], dropna=False)
+        .report_id.count()
+        .reset_index()
+        .rename(columns={"suspect_drug": "drug_name", "report_id": "num_reports"})
+    )
+    want["week_end"] = want.week_start + datetime.timedelta(days=7)
+    want = want[["drug_name", "week_start", "week_end", "num_reports"]]
+    got = got[["drug_name", "week_start", "week_end", "num_reports"]]
+    assert_same_rows(got, pd.DataFrame(want))
