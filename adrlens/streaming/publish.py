@@ -26,7 +26,6 @@ class SnapshotPublisher:
     def __init__(self, target: ResultTarget, rollup: Rollup):
         self.target = target
         self.rollup = rollup
-        self.published_batches: list[int] = []
 
     def __call__(self, snapshot: DataFrame, batch_id: int) -> None:
         snapshot.persist(StorageLevel.MEMORY_AND_DISK)
@@ -34,6 +33,5 @@ class SnapshotPublisher:
             if snapshot.count() == 0:
                 return
             publish_results(self.rollup(snapshot), self.target)
-            self.published_batches.append(batch_id)
         finally:
             snapshot.unpersist()
