@@ -9,6 +9,7 @@ Each run takes a fresh, uniquely named subfolder.
 from __future__ import annotations
 
 import tempfile
+from contextlib import contextmanager
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,3 +34,29 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared root for one run."""
     return f"{shared_root(spark)}/adrlens-{label}-{uuid.uuid4().hex[:12]}"
+
+
+STATE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a stream: one per task slot of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def stream_state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Run a stream's first start with ``partitions`` state partitions.
+
+    A stateful stream fixes its number of state partitions (the shuffle
+    partition setting) when it first runs and records it in its
+    checkpoint. This holds the setting for the duration of the block and
+    restores the session's value afterwards; use it around a finite
+    (available-now) run.
+    """
+    previous = spark.conf.get(STATE_PARTITIONS_KEY)
+    spark.conf.set(STATE_PARTITIONS_KEY, str(partitions or default_state_partitions(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_PARTITIONS_KEY, previous)

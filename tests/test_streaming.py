@@ -216,3 +216,12 @@ def test_weekly_counts_equal_brute_force_over_the_table(spark):
     want = want[["drug_name", "week_start", "week_end", "num_reports"]]
     got = got[["drug_name", "week_start", "week_end", "num_reports"]]
     assert_same_rows(got, pd.DataFrame(want))
+
+
+def test_state_partitions_are_held_for_the_run_and_restored(spark):
+    from adrlens.session import stream_state_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with stream_state_partitions(spark, 3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
