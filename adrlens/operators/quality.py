@@ -160,3 +160,24 @@ def age_group_consistency(raw: DataFrame) -> DataFrame:
     return raw.groupBy(F.col("age_group"), implied_age_group().alias("implied_group")).agg(
         F.count(F.lit(1)).alias("num_rows")
     )
+
+
+def manufacturer_name_variant_audit(raw: DataFrame) -> DataFrame:
+    """Maker names spelled several ways: differing only in letter case,
+    surrounding spaces or full stops (``Acme Pharma Inc.`` and
+    ``ACME PHARMA INC``)."""
+    named = raw.where(F.col("manufacturer").isNotNull()).select(
+        F.col("manufacturer"),
+        F.upper(F.trim(F.regexp_replace(F.col("manufacturer"), r"\.", ""))).alias("normalized_name"),
+    )
+    spellings = named.groupBy("normalized_name", "manufacturer").agg(F.count(F.lit(1)).alias("n"))
+    audit = spellings.groupBy("normalized_name").agg(
+        F.count(F.lit(1)).alias("num_spellings"),
+        F.sum("n").alias("num_rows"),
+        F.max(F.struct("n", "manufacturer")).alias("top"),
+    )
+    return audit.where(F.col("num_spellings") >= 2).select(
+        "normalized_name", "num_spellings", "num_rows",
+        F.col("top.manufacturer").alias("most_common_spelling"),
+        F.col("top.n").alias("most_common_rows"),
+    )

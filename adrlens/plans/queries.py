@@ -359,3 +359,8 @@ def drug_reaction_profile_clusters(spark: SparkSession, data_dir: str) -> DataFr
 def prr_signal_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     """PRR with 95% interval, chi-square and the screening flag per pair."""
     return dp.prr_signal_criteria(read_reports(spark, data_dir))
+
+
+def manufacturer_name_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maker names spelled several ways, with the most common spelling."""
+    return qa.manufacturer_name_variant_audit(read_reports(spark, data_dir))
