@@ -181,3 +181,20 @@ def manufacturer_name_variant_audit(raw: DataFrame) -> DataFrame:
         F.col("top.manufacturer").alias("most_common_spelling"),
         F.col("top.n").alias("most_common_rows"),
     )
+
+
+def country_code_audit(raw: DataFrame) -> DataFrame:
+    """Raw reporter country values that are not exactly two upper-case letters.
+
+    Per such value: its rows, and ``suggested_code`` when the value is two
+    letters once trimmed and upper-cased (``us`` gives ``US``); values that
+    spell a country out have no suggestion.
+    """
+    bad = raw.where(F.col("country").isNotNull() & ~F.col("country").rlike("^[A-Z]{2}$"))
+    counted = bad.groupBy("country").agg(F.count(F.lit(1)).alias("num_rows"))
+    fixed = F.upper(F.trim(F.col("country")))
+    return counted.select(
+        "country",
+        "num_rows",
+        F.when(fixed.rlike("^[A-Z]{2}$"), fixed).alias("suggested_code"),
+    )

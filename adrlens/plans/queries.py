@@ -364,3 +364,8 @@ def prr_signal_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
 def manufacturer_name_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maker names spelled several ways, with the most common spelling."""
     return qa.manufacturer_name_variant_audit(read_reports(spark, data_dir))
+
+
+def country_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporter country values that are not two-letter codes."""
+    return qa.country_code_audit(read_reports(spark, data_dir))
