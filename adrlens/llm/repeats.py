@@ -68,7 +68,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
 
 def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch.filter(batch.column("anchors").is_valid()), "text"):
             words = cut_words(part.column("text"))
             starts, anchors = _windows(words, window)
             repeated = np.unique(pc.list_flatten(part.column("anchors")).to_numpy(zero_copy_only=False)).view(np.uint64)
@@ -132,7 +132,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     repeated = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     in_doc = anchors.join(repeated.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
-    windows = texts.join(in_doc, "doc_id").mapInArrow(lambda b: _window_rows(b, window), "window long, doc_id long, place long")
+    # A left join, like the last one, so that both read the same shuffled texts.
+    windows = texts.join(in_doc, "doc_id", "left").mapInArrow(lambda b: _window_rows(b, window), "window long, doc_id long, place long")
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     places = free_name(docs, "places")
     removed = (
