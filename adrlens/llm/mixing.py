@@ -119,7 +119,8 @@ def plan_mixture(
     )
     low = F.greatest("start", F.col("block") * block_words)
     pieces = pieces.select("k", "block", "row", (low - F.col("start")).alias("first_word"), (F.least(end, (F.col("block") + 1) * block_words) - low).alias("n_words"))
-    return placed.drop("start"), taken.join(pieces, ["k", "block"]).select("shard", "slot", "row", "first_word", "n_words")
+    # Few rows stand for many drawn blocks, so their size tells nothing about what a broadcast would send.
+    return placed.drop("start"), taken.hint("merge").join(pieces, ["k", "block"]).select("shard", "slot", "row", "first_word", "n_words")
 
 
 def words_taken(placed: DataFrame, pieces: DataFrame) -> DataFrame:
