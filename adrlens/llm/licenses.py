@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,17 +69,25 @@ def canonical_text(text: Column) -> Column:
     """The text without copyright lines, in lower case, as words joined by one space, each in one spelling."""
     text = F.regexp_replace(text, r"(?im)^[\W_]*(copyright\b|\(c\)|©)(?=.*(\d{4}|©|\(c\)|<year>)).*$", " ")
     text = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    spellings = "|".join(sorted(EQUIVALENT_SPELLINGS, key=len, reverse=True))
-    respelled = text
-    for other, kept in EQUIVALENT_SPELLINGS.items():
-        respelled = F.regexp_replace(respelled, rf"\b{other}\b", kept)
-    return F.when(text.rlike(rf"\b({spellings})\b"), respelled).otherwise(text)
+    others = "|".join(sorted(EQUIVALENT_SPELLINGS, key=len, reverse=True))
+
+    def respelled(plain: Column) -> Column:
+        out = plain
+        for other, kept in EQUIVALENT_SPELLINGS.items():
+            out = F.regexp_replace(out, rf"\b{other}\b", kept)
+        return F.when(plain.rlike(rf"\b({others})\b"), out).otherwise(plain)
+
+    return _once(text, respelled)
+
+
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with the value worked out once however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
 
 
 def license_digest(text: Column) -> Column:
     """SHA-256 of the canonical text; null for a text without letters and digits."""
-    canonical = canonical_text(text)
-    return F.when(F.length(canonical) > 0, F.sha2(canonical, 256))
+    return _once(canonical_text(text), lambda t: F.when(F.length(t) > 0, F.sha2(t, 256)))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
