@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adrlens.session import new_run_folder
+
 # Smallest pair count reported by the PRR / ROR table.
 MIN_PAIR_REPORTS = 3
 
@@ -30,7 +32,9 @@ def _pair_counts(raw: DataFrame) -> DataFrame:
 
 
 def _with_margins(pairs: DataFrame) -> DataFrame:
-    pairs = pairs.checkpoint(eager=True)
+    path = new_run_folder(pairs.sparkSession, "pair-counts")
+    pairs.write.parquet(path)
+    pairs = pairs.sparkSession.read.schema(pairs.schema).parquet(path)
     drug_totals = pairs.groupBy("drug_name").agg(F.sum("a").alias("drug_total"))
     event_totals = pairs.groupBy("adverse_event").agg(F.sum("a").alias("event_total"))
     total = pairs.agg(F.coalesce(F.sum("a"), F.lit(0))).first()[0]

@@ -207,15 +207,16 @@ def severity_accuracy(raw: DataFrame, model_path: str) -> float | None:
 # ---- reaction profile clusters ----------------------------------------------------
 
 
-def drug_reaction_profile_clusters(raw: DataFrame, k: int = 8, min_reports: int = 20, seed: int = 7) -> DataFrame:
+def drug_reaction_profile_clusters(raw: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Cluster drugs by the mix of their listed reaction terms.
 
     Each drug's profile is its count of reports per reaction term, hashed
     into a fixed-width vector and scaled to shares, so drugs with similar
     reaction mixes land together whatever their volume. Counts are
     aggregated per (drug, term) before they meet, so a very common drug
-    is summed in every task first. Drugs with fewer than ``min_reports``
-    reports have too noisy a profile and get no cluster.
+    is summed in every task first. Every drug with a listed term gets a
+    cluster; a drug weighs as much as it has reports, so the noisy profiles
+    of rare drugs hardly move the centres. Without such drugs there are no rows.
     """
     terms = raw.where(F.col("suspect_drug").isNotNull() & F.col("report_id").isNotNull()).select(
         F.col("suspect_drug").alias("drug_name"),
@@ -231,9 +232,8 @@ def drug_reaction_profile_clusters(raw: DataFrame, k: int = 8, min_reports: int
     width = 1 << 12
     indexed = pair_counts.withColumn("idx", F.pmod(F.xxhash64("term"), F.lit(width)).cast("int"))
     per_idx = indexed.groupBy("drug_name", "idx").agg(F.sum("n").cast("double").alias("n"))
-    supported = reports.where(F.col("num_reports") >= min_reports)
     profiles = (
-        per_idx.join(supported, "drug_name")
+        per_idx.join(reports, "drug_name")
         .groupBy("drug_name", "num_reports")
         .agg(F.map_from_entries(F.collect_list(F.struct("idx", "n"))).alias("m"))
     )
@@ -242,10 +242,14 @@ def drug_reaction_profile_clusters(raw: DataFrame, k: int = 8, min_reports: int
         "num_reports",
         array_to_vector(
             F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
-        ).alias("raw_profile"),
+        ).alias("dense_profile"),
     )
-    shares = Normalizer(inputCol="raw_profile", outputCol="features", p=1.0).transform(vectors)
+    # The assembler keeps mostly empty vectors in sparse form.
+    vectors = VectorAssembler(inputCols=["dense_profile"], outputCol="raw_profile").transform(vectors).drop("dense_profile")
+    shares = Normalizer(inputCol="raw_profile", outputCol="features", p=1.0).transform(vectors).drop("raw_profile")
     shares = shares.persist(StorageLevel.MEMORY_AND_DISK)
-    model = KMeans(k=k, seed=seed, maxIter=30).fit(shares)
+    if shares.isEmpty():
+        return shares.select("drug_name", F.lit(0).alias("cluster"), "num_reports")
+    model = KMeans(k=k, seed=seed, maxIter=30, weightCol="num_reports").fit(shares)
     out = model.transform(shares).select("drug_name", F.col("prediction").alias("cluster"), "num_reports")
     return out

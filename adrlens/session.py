@@ -24,6 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if root is None:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root is None and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all hosts of the cluster share")
         if root is None:
             root = tempfile.mkdtemp(prefix="adrlens-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)

@@ -58,6 +58,10 @@ def read_reports_csv(
     return spark.read.options(**_options(multi_line, strict_header, overrides)).schema(RAW_SCHEMA).csv(path)
 
 
+#: File streams skip files this much older than the newest one taken; a report that arrives late must count.
+ANY_AGE = "36500d"
+
+
 def stream_reports_csv(
     spark: SparkSession,
     path: str,
@@ -71,7 +75,7 @@ def stream_reports_csv(
     ``files_per_trigger`` per micro-batch; a file already taken is never
     read again, even if rewritten.
     """
-    opts = _options(multi_line, False, overrides)
+    opts = {"maxFileAge": ANY_AGE, **_options(multi_line, False, overrides)}
     if files_per_trigger is not None:
         opts["maxFilesPerTrigger"] = str(int(files_per_trigger))
     return spark.readStream.options(**opts).schema(RAW_SCHEMA).csv(path)

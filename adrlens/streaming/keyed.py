@@ -161,13 +161,14 @@ def weekly_reports_watermarked(
     reports for an already closed week are dropped, so state stays
     bounded by the open weeks. Weeks start on Monday (the epoch is a
     Thursday, hence the 4-day offset). Reports without a readable receipt
-    day have no event time and are left out.
+    day, or with one that is yet to come, have no event time and are left
+    out; a mistyped year must not close every open week.
     """
     timed = raw_stream.select(
         F.col("suspect_drug").alias("drug_name"),
         F.col("report_id"),
         receive_day("receive_date").cast("timestamp").alias("event_time"),
-    ).where(F.col("event_time").isNotNull())
+    ).where(F.col("event_time") <= F.current_timestamp() + F.expr("INTERVAL 1 DAY"))
     weekly = (
         timed.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "7 days", "7 days", week_start_offset).alias("week"), "drug_name")
