@@ -23,7 +23,7 @@ from adrlens.llm.tables import free_name
 from adrlens.llm.words import cut_words, grams, mix, slices
 
 SIMILARITY = 0.8
-#: With 24 repeats of 2 sampled steps, passages at the similarity of 0.8 are found with a measured recall of 0.99.
+#: With 24 repeats of 2 sampled steps, at least 97 in 100 passages at the similarity of 0.8 are found, as the tests require.
 REPEATS = 24
 SAMPLES = 2
 #: Characters of benchmark text sent to the tasks at once.
