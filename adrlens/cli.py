@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     export.add_argument("--output", required=True)
     export.add_argument("--chunk-size", type=int, default=5000)
     export.add_argument("--order-by", default="report_id")
+    export.add_argument("--csv", action="store_true", help="the input is a CSV file or folder, not a folder of tables")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"adrlens-{args.command}").getOrCreate()
@@ -61,9 +62,11 @@ def main(argv: list[str] | None = None) -> int:
         query.awaitTermination()
     else:
         from adrlens.sinks.csv_export import export_csv_chunks
+        from adrlens.sources.csv_reports import read_reports_csv
         from adrlens.sources.tables import read_reports
 
-        export_csv_chunks(read_reports(spark, args.input), args.output, args.order_by, args.chunk_size)
+        reports = (read_reports_csv if args.csv else read_reports)(spark, args.input)
+        export_csv_chunks(reports, args.output, args.order_by, args.chunk_size)
     return 0
 
 

@@ -175,7 +175,9 @@ def prr_signal_criteria(raw: DataFrame) -> DataFrame:
     ``exp(ln(prr) -/+ 1.96 * sqrt(1/a - 1/(a+b) + 1/c - 1/(c+d)))``. The
     chi-square is the Yates-corrected statistic of the two-by-two table.
     ``is_signal`` is true when a >= 3, PRR >= 2 and chi-square >= 4.
-    Undefined values (a zero cell in a divisor) are NULL.
+    Undefined values (a zero cell in a divisor) are NULL. A reaction that is
+    reported with no other drug has no PRR, as it is beyond any ratio; its
+    chi-square alone decides.
     """
     t = disproportionality_prr_ror(raw, SIGNAL_MIN_REPORTS)
 
@@ -202,7 +204,7 @@ def prr_signal_criteria(raw: DataFrame) -> DataFrame:
     )
     flag = (
         (F.col("a") >= SIGNAL_MIN_REPORTS)
-        & (F.col("prr") >= SIGNAL_MIN_PRR)
+        & (F.col("prr").isNull() | (F.col("prr") >= SIGNAL_MIN_PRR))
         & (F.col("chi_square") >= SIGNAL_MIN_CHI_SQUARE)
     )
     return out.withColumn("is_signal", F.coalesce(flag, F.lit(False)))

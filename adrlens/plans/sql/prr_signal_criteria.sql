@@ -1,4 +1,4 @@
--- PRR with 95% interval, Yates chi-square and the a>=3, PRR>=2, chi-square>=4 screening flag.
+-- PRR with 95% interval, Yates chi-square and the a>=3, PRR>=2 (or undefined), chi-square>=4 screening flag.
 WITH r AS (
   SELECT suspect_drug AS d, primary_reaction AS e FROM drug_event_reports
   WHERE report_id IS NOT NULL AND suspect_drug IS NOT NULL AND primary_reaction IS NOT NULL
@@ -25,5 +25,5 @@ SELECT drug_name, adverse_event, a_count AS a, prr,
        CASE WHEN prr > 0 THEN exp(ln(prr) - 1.96e0 * se) END AS prr_lower95,
        CASE WHEN prr > 0 THEN exp(ln(prr) + 1.96e0 * se) END AS prr_upper95,
        chi_square,
-       COALESCE(a_count >= 3 AND prr >= 2 AND chi_square >= 4, false) AS is_signal
+       COALESCE(a_count >= 3 AND (prr IS NULL OR prr >= 2) AND chi_square >= 4, false) AS is_signal
 FROM s

@@ -79,12 +79,3 @@ def stream_reports_csv(
     if files_per_trigger is not None:
         opts["maxFilesPerTrigger"] = str(int(files_per_trigger))
     return spark.readStream.options(**opts).schema(RAW_SCHEMA).csv(path)
-
-
-def with_source_file(df: DataFrame) -> DataFrame:
-    """Add the name and modification time of the file each record came from."""
-    from pyspark.sql import functions as F
-
-    return df.withColumn("source_file", F.col("_metadata.file_name")).withColumn(
-        "source_modified_at", F.col("_metadata.file_modification_time")
-    )

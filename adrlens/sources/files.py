@@ -10,7 +10,8 @@ modification times keep their upload order.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _filesystem(spark: SparkSession, path: str):
@@ -54,6 +55,13 @@ def list_dirs(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(s.getPath().toString() for s in statuses if s.isDirectory())
 
 
+def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files under ``path``; no rows if nothing was written there yet."""
+    if not list_dirs(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a directory and its parents."""
     fs, hpath = _filesystem(spark, path)

@@ -20,6 +20,7 @@ from adrlens.functions.dates import receive_day
 from adrlens.functions.labels import is_severe, report_month, seriousness_score, weighted_score
 from adrlens.operators.aggregates import RISK_WEIGHTS, SIGNAL_WEIGHTS
 from adrlens.sinks.results import ResultTarget
+from adrlens.sources.files import read_folder
 from adrlens.streaming.publish import SnapshotPublisher
 
 
@@ -56,8 +57,9 @@ class ChangeLogWriter:
 
 
 def current_from_change_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row per key of a change log."""
-    log = spark.read.parquet(path)
+    """The newest row per key of a change log of scored state."""
+    columns = [*(f"{k} string" for k in keys), "num_reports bigint", "num_rows bigint", "score_sum double", "batch_id bigint"]
+    log = read_folder(spark, path, ", ".join(columns))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

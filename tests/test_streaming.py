@@ -225,3 +225,44 @@ def test_state_partitions_are_held_for_the_run_and_restored(spark):
     with stream_state_partitions(spark, 3):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_a_file_with_an_old_time_is_still_read(spark, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    now = time.time() - 1000
+    checkpoint, target = os.path.join(scratch, "ck"), ResultTarget(path=os.path.join(scratch, "out"))
+    _drop_file(spark, inbox, EDGE_ROWS[0:1], "new.csv", now)
+    run_running_indicators(stream_reports_csv(spark, inbox), target, checkpoint)
+    _drop_file(spark, inbox, EDGE_ROWS[1:2], "old.csv", now - 10 * 86400)
+    run_running_indicators(stream_reports_csv(spark, inbox), target, checkpoint)
+    assert _population(spark, target) == {("Adult", 8), ("Elderly", 2)}
+
+
+def test_a_snapshot_belongs_to_the_file_just_taken(spark, scratch):
+    from adrlens.sources.feed import stream_feed_folder
+    from adrlens.streaming.feed import read_file_snapshots, start_file_snapshots
+
+    inbox, path, checkpoint = (os.path.join(scratch, n) for n in ("inbox", "snapshots", "ck"))
+    now = time.time() - 1000
+    manifest = spark.createDataFrame([(1, "1.csv"), (2, "2.csv"), (3, "3.csv")], "file_id long, file_name string")
+
+    def run():
+        start_file_snapshots(stream_feed_folder(spark, inbox, manifest), path, checkpoint, available_now=True).awaitTermination()
+
+    _drop_file(spark, inbox, EDGE_ROWS[0:1], "1.csv", now)
+    run()
+    _drop_file(spark, inbox, [], "2.csv", now + 10)  # no reports, so no snapshot
+    run()
+    _drop_file(spark, inbox, EDGE_ROWS[1:2], "3.csv", now - 500)  # arrives last with the earliest time
+    run()
+    got = {tuple(r) for r in read_file_snapshots(spark, path).collect()}
+    assert got == {(1, "Adult", 8), (3, "Adult", 8), (3, "Elderly", 2)}
+
+
+@pytest.mark.parametrize(
+    "name", ["streaming_indicators", "population_at_risk", "stream_drug_risk", "stream_signal_detection", "stream_monthly_reports",
+             "stream_distinct_reports_by_manufacturer", "stream_weekly_reports_watermarked"]
+)
+def test_an_empty_report_table_gives_no_rows(spark, scratch, name):
+    spark.createDataFrame([], RAW_SCHEMA).write.parquet(os.path.join(scratch, "drug_event_reports.parquet"))
+    assert getattr(stream_queries, name)(spark, scratch).count() == 0
