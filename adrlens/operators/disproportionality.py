@@ -11,9 +11,10 @@ keeps a shuffle join.
 from __future__ import annotations
 
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adrlens.functions.dates import receive_day
 from adrlens.session import new_run_folder
 
 # Smallest pair count reported by the PRR / ROR table.
@@ -31,6 +32,44 @@ def _pair_counts(raw: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("a"))
 
 
+def drug_quarterly_signal_changes(raw: DataFrame) -> DataFrame:
+    """PRR of each drug and reaction pair by receipt quarter, and the quarter in which the pair first was a signal.
+
+    Each quarter is compared within itself. A pair is a signal with at least
+    ``SIGNAL_MIN_REPORTS`` reports and a PRR surely above 1 (the lower end of
+    its 95% interval), or when only this drug has the reaction and the quarter
+    has other reports. Reports without a readable receipt date are left out.
+    """
+    day = receive_day("receive_date")
+    quarter = F.format_string("%04d-Q%d", F.year(day), F.quarter(day))
+    reports = raw.where("report_id IS NOT NULL AND suspect_drug IS NOT NULL AND primary_reaction IS NOT NULL").where(day.isNotNull())
+    counts = reports.groupBy(
+        F.col("suspect_drug").alias("drug_name"),
+        F.col("primary_reaction").alias("adverse_event"),
+        quarter.alias("receipt_quarter"),
+    ).agg(F.count(F.lit(1)).alias("num_reports"))
+    path = new_run_folder(raw.sparkSession, "quarterly-pairs")
+    counts.write.parquet(path)
+    counts = raw.sparkSession.read.schema(counts.schema).parquet(path)
+    for name, keys in {
+        "drug": ["drug_name", "receipt_quarter"], "event": ["adverse_event", "receipt_quarter"], "all": ["receipt_quarter"]
+    }.items():
+        counts = counts.join(counts.groupBy(*keys).agg(F.sum("num_reports").cast("double").alias(f"_{name}")), keys)
+
+    a = F.col("num_reports").cast("double")
+    c, others = F.col("_event") - a, F.col("_all") - F.col("_drug")
+    prr = F.when(c > 0, (a / F.col("_drug")) / F.try_divide(c, others))
+    error = F.sqrt(1 / a - 1 / F.col("_drug") + F.try_divide(F.lit(1.0), c) - F.try_divide(F.lit(1.0), others))
+    scored = counts.withColumn("prr", prr).withColumn("prr_lower", F.col("prr") * F.exp(-1.96 * error))
+    only_here = (c == 0) & (others > 0)
+    signal = (a >= SIGNAL_MIN_REPORTS) & (only_here | F.coalesce(F.col("prr_lower") > 1, F.lit(False)))
+    pair = Window.partitionBy("drug_name", "adverse_event")
+    return scored.withColumn("is_signal", signal).select(
+        "drug_name", "adverse_event", "receipt_quarter", "num_reports", "prr", "prr_lower", "is_signal",
+        F.min(F.when(F.col("is_signal"), F.col("receipt_quarter"))).over(pair).alias("first_signal_quarter"),
+    )
+
+
 def _with_margins(pairs: DataFrame) -> DataFrame:
     path = new_run_folder(pairs.sparkSession, "pair-counts")
     pairs.write.parquet(path)

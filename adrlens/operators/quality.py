@@ -10,11 +10,12 @@ first collapse identical rows with a multiplicity, then aggregate those
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrlens.functions.dates import receive_day
 from adrlens.functions.labels import severity_label
+from adrlens.functions.terms import folded_term
 from adrlens.schema import RAW_COLUMNS
 
 
@@ -117,6 +118,32 @@ def drug_name_variant_audit(raw: DataFrame) -> DataFrame:
     return audit.where(F.col("num_spellings") >= 2)
 
 
+def reaction_term_normalization_audit(raw: DataFrame) -> DataFrame:
+    """Spellings of reaction terms that differ only in letter case, outer spaces or accents.
+
+    Spellings come from ``primary_reaction`` and from the pieces of
+    ``reactions``, and are counted for each. The most frequent spelling of a
+    term is the preferred one; of equally frequent ones, the first in character order.
+    """
+    def used(spelling: Column, primary: int) -> Column:
+        return F.struct(spelling.alias("spelling"), F.lit(primary).alias("primary"))
+
+    listed = F.transform(F.split("reactions", ",", -1), lambda piece: used(F.ltrim(piece), 0))
+    every = F.concat(F.array(used(F.col("primary_reaction"), 1)), F.coalesce(listed, F.array()))
+    uses = raw.select(F.explode(every).alias("use")).select("use.*").where(F.trim("spelling") != "")
+    spellings = uses.groupBy("spelling").agg(
+        F.sum("primary").alias("num_primary"), F.sum(1 - F.col("primary")).alias("num_listed")
+    )
+    term = Window.partitionBy(folded_term("spelling"))
+    best = F.min(F.struct(-(F.col("num_primary") + F.col("num_listed")), "spelling")).over(term)
+    return (
+        spellings.select("spelling", best["spelling"].alias("preferred_spelling"), "num_primary", "num_listed",
+                         F.count(F.lit(1)).over(term).alias("_spellings"))
+        .where("_spellings > 1")
+        .drop("_spellings")
+    )
+
+
 CASE_COLUMNS = ["suspect_drug", "primary_reaction", "receive_date", "patient_age_years", "patient_sex", "country"]
 
 

@@ -184,6 +184,16 @@ def drug_name_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.drug_name_variant_audit(read_reports(spark, data_dir))
 
 
+def reaction_term_normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reaction terms spelled several ways."""
+    return qa.reaction_term_normalization_audit(read_reports(spark, data_dir))
+
+
+def drug_quarterly_signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PRR per pair and receipt quarter, and when the pair became a signal."""
+    return dp.drug_quarterly_signal_changes(read_reports(spark, data_dir))
+
+
 def suspected_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different report numbers describing the same case."""
     return qa.suspected_duplicate_cases(read_reports(spark, data_dir))
