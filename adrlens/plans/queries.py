@@ -17,6 +17,8 @@ from adrlens.operators import sketches as sk
 from adrlens.operators import terms as tm
 from adrlens.operators import trends as tr
 from adrlens.operators.normalize import normalize_reports as _normalize
+from adrlens.session import new_run_folder
+from adrlens.sinks.results import ResultTarget, read_result, write_result
 from adrlens.sources.tables import read_reports
 
 
@@ -170,13 +172,15 @@ def deduplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.deduplicate_rows(read_reports(spark, data_dir))
 
 
-def latest_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of each report number, written as a table and read back."""
-    from adrlens.session import new_run_folder
+def latest_report_versions(spark: SparkSession, data_dir: str, target: ResultTarget | None = None) -> DataFrame:
+    """The current version of each report number, written as a table and read back.
 
-    path = f"{new_run_folder(spark, 'current-versions')}/latest_report_versions"
-    qa.latest_report_versions(read_reports(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    The table replaces the one that an earlier run wrote to the same ``target``;
+    without a target it goes to a new folder.
+    """
+    target = target or ResultTarget(path=new_run_folder(spark, "current-versions"))
+    write_result(qa.latest_report_versions(read_reports(spark, data_dir)), "latest_report_versions", target)
+    return read_result(spark, "latest_report_versions", target)
 
 
 def drug_name_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:

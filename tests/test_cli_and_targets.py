@@ -7,6 +7,7 @@ from adrlens.sinks.results import ResultTarget, mongodb_target, read_result, wri
 from adrlens.sinks.csv_export import write_reports_csv
 from adrlens.sources.tables import read_reports
 from tests.conftest import data_dir
+from tests.edge_rows import EDGE_ROWS, edge_frame
 
 
 def test_batch_command_publishes_eleven_results(spark, scratch):
@@ -70,3 +71,14 @@ def test_parquet_target_writes_under_name(spark, scratch):
     write_result(spark.range(3), "x", target)
     write_result(spark.range(5), "x", target)
     assert read_result(spark, "x", target).count() == 5
+
+
+def test_current_versions_replace_those_of_an_earlier_run(spark, scratch):
+    from adrlens.plans.queries import latest_report_versions
+
+    target = ResultTarget(path=os.path.join(scratch, "current"))
+    for number, entries in enumerate((EDGE_ROWS, EDGE_ROWS[:2])):
+        tables = os.path.join(scratch, str(number))
+        edge_frame(spark, entries).write.parquet(os.path.join(tables, "drug_event_reports.parquet"))
+        rows = latest_report_versions(spark, tables, target)
+    assert {r.report_id for r in rows.collect()} == {"a", "b"}
