@@ -101,11 +101,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     longer one's words turn one into the other, ignoring case and punctuation
     at the end of words; groups join what such links connect. Exact copies are
     one text from the start. The texts that share a sketch are compared with
-    the one of smallest id, so a group of any size costs a comparison per
-    member and sketch at most. With the default settings texts that share half
-    of all their shingles are compared with a probability of 0.997, those that
-    share four fifths with one above 0.999999; in a text of under 20 words a
-    single edit may leave too few shingles to find it by.
+    one of them, the one that shares most sketches with others, so a group of
+    any size costs a comparison per member and sketch at most. With the default
+    settings texts that share half of all their shingles have a sketch in common
+    with a probability of 0.997, those that share four fifths with one above
+    0.999999; in a text of under 20 words a single edit may leave too few
+    shingles to find it by. Two texts that are alike but not compared are joined
+    when both are like the text that they were compared with.
 
     Texts without words are copies when they are the same string. A null text
     is in a group of its own. A null doc_id has a null group. Rows that
@@ -124,8 +126,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     copies = sketched.select("doc_id", "digest").join(texts, "digest").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     one_each = sketched.join(texts.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi")
     places = one_each.select("doc_id", F.posexplode("sketches").alias("k", "sketch")).where("sketch <> 0").select("doc_id", F.xxhash64("k", "sketch").alias("sketch"))
-    shared = places.groupBy("sketch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = stored(places.join(shared.select("sketch", "first"), "sketch").where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
+    # Each sketch's texts are compared with the one among them that shares most sketches: the text that the others are edits of.
+    counts = places.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(places.join(counts, "sketch"), "shared")
+    ranked = shared.join(shared.groupBy("doc_id").agg(F.sum("n").alias("links")), "doc_id")
+    centres = ranked.groupBy("sketch").agg(F.max(F.struct("links", (-F.col("doc_id")).alias("id"))).alias("most")).select("sketch", (-F.col("most.id")).alias("centre"))
+    pairs = stored(
+        shared.join(centres, "sketch").where("doc_id <> centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct(),
+        "pairs",
+    )
     alike = (
         pairs.join(known.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(known.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")

@@ -75,3 +75,20 @@ def test_groups_equal_brute_force(spark):
                 group = {k: low if g == high else g for k, g in group.items()}
     assert got == sorted(((i, group.get(i)) for i, _ in rows), key=str)
     assert near_duplicate_groups(docs.limit(0)).collect() == []
+
+
+def test_edits_of_one_text_are_joined_through_it(spark):
+    """The copies differ from the original in an eighth of their words, and from one another in too many to be alike."""
+    draw = random.Random(1)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    rows = []
+    for family in range(10):
+        text = [draw.choice(vocabulary) for _ in range(300)]
+        for member in range(40):
+            copy = list(text)
+            for place in draw.sample(range(300), 0 if member == 20 else 36):
+                copy[place] = draw.choice(vocabulary)
+            rows.append((family * 40 + member, " ".join(copy)))
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    joined = sum(r.group_id == r.doc_id // 40 * 40 for r in got)
+    assert joined >= 0.9 * len(rows)
