@@ -89,6 +89,7 @@ def test_edits_of_one_text_are_joined_through_it(spark):
             for place in draw.sample(range(300), 0 if member == 20 else 36):
                 copy[place] = draw.choice(vocabulary)
             rows.append((family * 40 + member, " ".join(copy)))
-    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    joined = sum(r.group_id == r.doc_id // 40 * 40 for r in got)
-    assert joined >= 0.9 * len(rows)
+    group = {r.doc_id: r.group_id for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    with_original = sum(group[i] == group[i // 40 * 40 + 20] for i in group)
+    assert with_original >= 0.9 * len(rows)
+    assert all(i // 40 == g // 40 for i, g in group.items())
