@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrlens.functions.dates import receive_day
-from adrlens.session import new_run_folder
+from adrlens.session import new_run_folder, stored
 
 # Smallest pair count reported by the PRR / ROR table.
 MIN_PAIR_REPORTS = 3
@@ -114,6 +114,48 @@ def disproportionality_prr_ror(raw: DataFrame, min_reports: int = MIN_PAIR_REPOR
     return t.select("drug_name", "adverse_event", "a", "b", "c", "d", prr.alias("prr"), ror.alias("ror"))
 
 
+def age_sex_adjusted_signals(raw: DataFrame, min_reports: int = MIN_PAIR_REPORTS) -> DataFrame:
+    """Reporting odds ratio per pair, plain and adjusted for age group and sex (Mantel-Haenszel).
+
+    The adjusted ratio compares reports within each combination of age group
+    and sex only, so a drug given mostly to the old is not blamed for what the
+    old report anyway. A missing age group or sex is a value of its own; a
+    ratio with a zero divisor is NULL.
+    """
+    reports = raw.where("report_id IS NOT NULL AND suspect_drug IS NOT NULL AND primary_reaction IS NOT NULL")
+    cells = stored(
+        reports.groupBy(
+            F.col("suspect_drug").alias("drug_name"),
+            F.col("primary_reaction").alias("adverse_event"),
+            F.to_json(F.struct("age_group", "patient_sex")).alias("stratum"),
+        ).agg(F.count("*").alias("both")),
+        "age-sex-cells",
+    )
+    pairs = _with_margins(cells.groupBy("drug_name", "adverse_event").agg(F.sum("both").alias("a"))).where(F.col("a") >= min_reports)
+    # Where the drug has no reports, a and b are 0 and the stratum adds nothing.
+    grid = (
+        pairs.join(cells.groupBy("drug_name", "stratum").agg(F.sum("both").alias("drug")), "drug_name")
+        .join(cells.groupBy("stratum").agg(F.sum("both").alias("n")), "stratum")
+        .join(cells.groupBy("adverse_event", "stratum").agg(F.sum("both").alias("event")), ["adverse_event", "stratum"], "left")
+        .join(cells, ["drug_name", "adverse_event", "stratum"], "left")
+        .fillna(0, ["event", "both"])
+    )
+    together = F.col("both").cast("double") * (F.col("n") - F.col("drug") - F.col("event") + F.col("both"))
+    apart = (F.col("drug") - F.col("both")).cast("double") * (F.col("event") - F.col("both"))
+    sums = grid.groupBy("drug_name", "adverse_event", "a", "drug_total", "event_total", "n_total").agg(
+        F.sum(together / F.col("n")).alias("together"), F.sum(apart / F.col("n")).alias("apart")
+    )
+    a = F.col("a").cast("double")
+    neither = F.col("n_total") - F.col("drug_total") - F.col("event_total") + a
+    return sums.select(
+        "drug_name",
+        "adverse_event",
+        F.col("a").alias("num_reports"),
+        F.try_divide(a * neither, (F.col("drug_total") - a) * (F.col("event_total") - a)).alias("ror"),
+        F.try_divide("together", "apart").alias("adjusted_ror"),
+    )
+
+
 def _digamma(x: Column) -> Column:
     """Digamma for positive x: shift up by six, then the asymptotic series."""
     shift = None

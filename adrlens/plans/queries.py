@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adrlens.operators import cases as cs
 from adrlens.operators import disproportionality as dp
 from adrlens.operators import indicators as ind
 from adrlens.operators import profiles as pf
@@ -16,6 +17,7 @@ from adrlens.operators import quality as qa
 from adrlens.operators import sketches as sk
 from adrlens.operators import terms as tm
 from adrlens.operators import trends as tr
+from adrlens.operators.cleanup import clean_reports
 from adrlens.operators.normalize import normalize_reports as _normalize
 from adrlens.session import new_run_folder
 from adrlens.sinks.results import ResultTarget, read_result, write_result
@@ -178,9 +180,33 @@ def latest_report_versions(spark: SparkSession, data_dir: str, target: ResultTar
     The table replaces the one that an earlier run wrote to the same ``target``;
     without a target it goes to a new folder.
     """
-    target = target or ResultTarget(path=new_run_folder(spark, "current-versions"))
-    write_result(qa.latest_report_versions(read_reports(spark, data_dir)), "latest_report_versions", target)
-    return read_result(spark, "latest_report_versions", target)
+    return _published(qa.latest_report_versions(read_reports(spark, data_dir)), "latest_report_versions", target)
+
+
+def _published(result: DataFrame, name: str, target: ResultTarget | None) -> DataFrame:
+    target = target or ResultTarget(path=new_run_folder(result.sparkSession, name))
+    write_result(result, name, target)
+    return read_result(result.sparkSession, name, target)
+
+
+def report_cleanup(spark: SparkSession, data_dir: str, target: ResultTarget | None = None) -> DataFrame:
+    """Every report row with standard names, codes, dates and answers, written as a table that replaces the previous one."""
+    return _published(clean_reports(read_reports(spark, data_dir)), "report_cleanup", target)
+
+
+def duplicate_case_resolution(spark: SparkSession, data_dir: str, target: ResultTarget | None = None) -> DataFrame:
+    """The case number of every report number, written as a mapping table."""
+    return _published(cs.duplicate_case_resolution(read_reports(spark, data_dir)), "duplicate_case_resolution", target)
+
+
+def followup_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that follow-up versions made more serious."""
+    return cs.followup_escalations(read_reports(spark, data_dir))
+
+
+def age_sex_adjusted_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting odds ratio per drug and reaction, adjusted for age group and sex."""
+    return dp.age_sex_adjusted_signals(read_reports(spark, data_dir))
 
 
 def drug_name_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,6 +338,14 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_file_audit(read_feed_files(spark, data_dir), read_feed_lines(spark, data_dir))
 
 
+def feed_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files that repeat the content of an earlier one."""
+    from adrlens.sources import feed
+    from adrlens.sources.tables import read_feed_files, read_feed_lines
+
+    return feed.redelivered_files(read_feed_files(spark, data_dir), read_feed_lines(spark, data_dir))
+
+
 def feed_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed records of the delivered files, written aside with their reason."""
     from adrlens.session import new_run_folder
