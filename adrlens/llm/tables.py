@@ -1,22 +1,9 @@
-"""Helpers that the text operators share: intermediate tables and free column names."""
+"""Column names that do not clash with those of a given table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from adrlens.session import new_run_folder
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back.
-
-    Used where a result feeds several later jobs: it is worked out once, and
-    a lost executor costs a reread instead of a recomputation.
-    """
-    path = new_run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has that name."""
