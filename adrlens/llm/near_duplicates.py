@@ -4,13 +4,15 @@ A text's k-mers are its runs of five words, each labelled with how often the
 text held it before. A sketch takes the two smallest of them under a
 pseudorandom order and joins them in the order in which the text has them, so
 it depends on what the text says and on the sequence in which it says it.
-Texts that share one of twenty sketches are aligned word by word; those with
-at most one edit in five words belong together.
+Texts that share a sketch are aligned word by word; those with at most one edit
+in five words belong together. There are as many sketches as it takes to find
+texts that far apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,11 @@ from adrlens.session import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-SKETCHES = 20
+#: The chance that two texts at the threshold are compared.
+FOUND = 0.97
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
+_CACHED = 1 << 14
 
 
 def labelled_shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,24 +57,41 @@ def labelled_shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray
     return mix(values + seen * np.uint64(0xD6E8FEB86659FD93)), at
 
 
+def sketches_needed(similarity: float, shingle_words: int, found: float = FOUND) -> int:
+    """How many sketches let two texts share one with probability ``found`` when edits to 1 - ``similarity`` of the words lie between them.
+
+    A shingle outlives edits at random places when none of its words is hit.
+    The share of all shingles that both texts have is then also the chance
+    that either of a sketch's two comes from both.
+    """
+    kept = similarity**shingle_words
+    shared = (kept / (2 - kept)) ** 2
+    return 1 if shared >= found else ceil(log(1 - found) / log(1 - shared))
+
+
 def order_sketches(words: Words, length: int, sketches: int) -> np.ndarray:
     """For each text with words, a row of sketches; other texts have zeros."""
     shingles, at = labelled_shingles(words, length)
     out = np.zeros((len(at) - 1, sketches), np.uint64)
     has = np.flatnonzero(np.diff(at))
-    if not len(has):
-        return out
-    begins, text = at[has], np.repeat(np.arange(len(has)), np.diff(at)[has])
-    place = np.arange(len(shingles))
-    for k in range(sketches):
-        rank = mix(shingles ^ mix(np.full(1, k + 1, np.uint64)))
-        least = np.minimum.reduceat(rank, begins)
-        p = np.minimum.reduceat(np.where(rank == least[text], place, len(place)), begins)
-        rank[p] = _LAST
-        second = np.minimum.reduceat(rank, begins)
-        q = np.minimum.reduceat(np.where(rank == second[text], place, len(place)), begins)
-        early, late = shingles[np.minimum(p, q)], shingles[np.maximum(p, q)]
-        out[has, k] = mix(early * np.uint64(3) + mix(late) + np.uint64(k))
+    orders = mix(np.arange(1, sketches + 1, dtype=np.uint64))
+    first = 0
+    while first < len(has):  # a few texts at a time, so that their shingles stay in the processor's cache
+        last = max(first + 1, int(np.searchsorted(at[has + 1], at[has[first]] + _CACHED, "right")))
+        rows = has[first:last]
+        low = at[rows[0]]
+        own, begins = shingles[low : at[rows[-1] + 1]], at[rows] - low
+        # The low bits of a rank hold the shingle's place, so the smallest rank also says where it is.
+        bits = np.uint64((1 << len(own).bit_length()) - 1)
+        place = np.arange(len(own), dtype=np.uint64)
+        for k in range(sketches):
+            rank = mix(own ^ orders[k]) & ~bits | place
+            p = np.minimum.reduceat(rank, begins) & bits
+            rank[p] = _LAST
+            q = np.minimum.reduceat(rank, begins) & bits
+            q = np.where(q == bits, p, q)  # a text's only shingle stands for both
+            out[rows, k] = mix(own[np.minimum(p, q)] * np.uint64(3) + mix(own[np.maximum(p, q)]) + np.uint64(k))
+        first = last
     return out
 
 
@@ -94,7 +115,7 @@ def _alike_rows(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterato
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS, sketches: int = SKETCHES) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS, sketches: int | None = None) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and ``group_id``, the smallest doc_id of its group.
 
     Two texts belong together when edits to at most 1 - ``similarity`` of the
@@ -102,10 +123,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     at the end of words; groups join what such links connect. Exact copies are
     one text from the start. The texts that share a sketch are compared with
     one of them, the one that shares most sketches with others, so a group of
-    any size costs a comparison per member and sketch at most. With the default
-    settings texts that share half of all their shingles have a sketch in common
-    with a probability of 0.997, those that share four fifths with one above
-    0.999999; in a text of under 20 words a single edit may leave too few
+    any size costs a comparison per member and sketch at most. By default
+    texts as far apart as ``similarity`` allows have a sketch in common with a
+    probability of 0.97; in a text of under 20 words a single edit may leave too few
     shingles to find it by. Two texts that are alike but not compared are joined
     when both are like the text that they were compared with.
 
@@ -113,6 +133,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     is in a group of its own. A null doc_id has a null group. Rows that
     repeat a doc_id are one document: their groups are joined.
     """
+    sketches = sketches or sketches_needed(similarity, shingle_words)
     lower = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
     known = lower.where("doc_id IS NOT NULL AND text IS NOT NULL")
     sketched = stored(

@@ -93,3 +93,22 @@ def test_edits_of_one_text_are_joined_through_it(spark):
     with_original = sum(group[i] == group[i // 40 * 40 + 20] for i in group)
     assert with_original >= 0.9 * len(rows)
     assert all(i // 40 == g // 40 for i, g in group.items())
+
+
+def edited(draw, text, edits, vocabulary):
+    copy = list(text)
+    for place in draw.sample(range(len(text)), edits):
+        copy[place] = draw.choice(vocabulary)
+    return copy
+
+
+def test_texts_as_far_apart_as_allowed_are_found(spark):
+    draw = random.Random(2)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    rows = []
+    for pair in range(300):
+        text = [draw.choice(vocabulary) for _ in range(300)]
+        rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join(edited(draw, text, 60, vocabulary)))]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.group_id in (r.doc_id, r.doc_id - 1) for r in groups)
+    assert sum(r.group_id < r.doc_id for r in groups) >= 0.93 * 300
