@@ -4,9 +4,9 @@ A text's k-mers are its runs of five words, each labelled with how often the
 text held it before. A sketch takes the two smallest of them under a
 pseudorandom order and joins them in the order in which the text has them, so
 it depends on what the text says and on the sequence in which it says it.
-Texts that share a sketch are aligned word by word; those with at most one edit
-in five words belong together. There are as many sketches as it takes to find
-texts that far apart.
+Texts that share a sketch are candidates, and those with at most one edit in
+five words belong together, as an alignment word by word shows. There are as
+many sketches as it takes to find texts that far apart.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ FOUND = 0.97
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 _CACHED = 1 << 14
+#: Texts of one sketch that meet at once; more are compared block by block.
+BLOCK = 1000
+BINS = 256
 
 
 def labelled_shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,12 +98,46 @@ def order_sketches(words: Words, length: int, sketches: int) -> np.ndarray:
     return out
 
 
+def word_profiles(words: Words) -> np.ndarray:
+    """For each text, how many of its words fall into each of 256 bins, up to 255."""
+    at = words.text_of_word() * BINS + (words.hashes >> np.uint64(56)).astype(np.int64)
+    return np.minimum(np.bincount(at, minlength=(len(words.offsets) - 1) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
+
+
 def _sketch_rows(batches: Iterator[pa.RecordBatch], length: int, sketches: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            found = order_sketches(cut_words(part.column("text"), plain=True), length, sketches)
+            words = cut_words(part.column("text"), plain=True)
+            found = order_sketches(words, length, sketches)
             lists = pa.ListArray.from_arrays(np.arange(0, found.size + 1, sketches, dtype=np.int32), found.view(np.int64).ravel())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), lists], ["doc_id", "digest", "sketches"])
+            profiles = pa.array([p.tobytes() for p in word_profiles(words)], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("digest"), lists, pa.array(np.diff(words.offsets), pa.int64()), profiles], ["doc_id", "digest", "sketches", "n_words", "profile"]
+            )
+
+
+def _possible_pairs(group: pa.Table, similarity: float) -> pa.Table:
+    """Pairs between two blocks of a sketch's texts (or within its only block) that are not joined yet and may be alike.
+
+    Each word that one text has more often than the other takes an edit, and
+    the bins show no more such words than there are, so no pair is missed.
+    """
+    ids, joined, n, side = (group.column(c).to_numpy() for c in ("doc_id", "joined", "n_words", "side"))
+    profiles = np.frombuffer(b"".join(group.column("profile").to_pylist()), np.uint8).reshape(-1, BINS).astype(np.float32)
+    sizes, ones = profiles.sum(axis=1), np.ones(BINS, np.float32)
+    same = group.column("i")[0].as_py() == group.column("j")[0].as_py()
+    right, a, b = np.flatnonzero(side == 1), [], []
+    for x in range(len(ids)) if same else np.flatnonzero(side == 0):
+        others = np.arange(x + 1, len(ids)) if same else right
+        limit = (1 - similarity) * np.maximum(n[others], n[x]) + 1e-9
+        near = (joined[others] != joined[x]) & (np.abs(n[others] - n[x]) <= limit)
+        others, limit = others[near], limit[near]
+        if len(others):
+            others = others[np.maximum(profiles[others], profiles[x]) @ ones - np.minimum(sizes[others], sizes[x]) <= limit]
+            a.append(np.minimum(ids[others], ids[x]))
+            b.append(np.maximum(ids[others], ids[x]))
+    none = [np.zeros(0, np.int64)]
+    return pa.table({"a": np.concatenate(a or none), "b": np.concatenate(b or none)})
 
 
 def _alike_rows(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -115,19 +152,33 @@ def _alike_rows(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterato
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs whose texts are alike."""
+    return (
+        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        .mapInArrow(lambda b: _alike_rows(b, similarity), "a long, b long")
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS, sketches: int | None = None) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and ``group_id``, the smallest doc_id of its group.
 
     Two texts belong together when edits to at most 1 - ``similarity`` of the
     longer one's words turn one into the other, ignoring case and punctuation
     at the end of words; groups join what such links connect. Exact copies are
-    one text from the start. The texts that share a sketch are compared with
-    one of them, the one that shares most sketches with others, so a group of
-    any size costs a comparison per member and sketch at most. By default
-    texts as far apart as ``similarity`` allows have a sketch in common with a
-    probability of 0.97; in a text of under 20 words a single edit may leave too few
-    shingles to find it by. Two texts that are alike but not compared are joined
-    when both are like the text that they were compared with.
+    one text from the start. The texts that share a sketch are first compared
+    with one of them, the one that shares most sketches with others, which joins
+    a group of any size at a comparison per member and sketch. Wherever a sketch
+    then still has texts of different groups, all of those are compared with one
+    another, in blocks: first by counts of their words, and by alignment if these
+    allow for it. So texts that share a sketch are never left unlinked when they
+    are alike.
+
+    ``sketches`` is by default the number that gives texts as far apart as
+    ``similarity`` allows one in common with a probability of 0.97; closer ones
+    are found more surely. In a text of under 20 words a single edit may leave
+    too few shingles to find it by.
 
     Texts without words are copies when they are the same string. A null text
     is in a group of its own. A null doc_id has a null group. Rows that
@@ -138,7 +189,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     known = lower.where("doc_id IS NOT NULL AND text IS NOT NULL")
     sketched = stored(
         known.select("doc_id", F.unhex(F.md5("text")).alias("digest"), "text").mapInArrow(
-            lambda b: _sketch_rows(b, shingle_words, sketches), "doc_id long, digest binary, sketches array<long>"
+            lambda b: _sketch_rows(b, shingle_words, sketches), "doc_id long, digest binary, sketches array<long>, n_words long, profile binary"
         ),
         "sketches",
     )
@@ -146,7 +197,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     texts = stored(sketched.groupBy("digest").agg(F.min("doc_id").alias("first")), "copies")
     copies = sketched.select("doc_id", "digest").join(texts, "digest").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     one_each = sketched.join(texts.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-    places = one_each.select("doc_id", F.posexplode("sketches").alias("k", "sketch")).where("sketch <> 0").select("doc_id", F.xxhash64("k", "sketch").alias("sketch"))
+    places = one_each.select("doc_id", F.explode("sketches").alias("sketch")).where("sketch <> 0")
     # Each sketch's texts are compared with the one among them that shares most sketches: the text that the others are edits of.
     counts = places.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(places.join(counts, "sketch"), "shared")
@@ -156,10 +207,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
         shared.join(centres, "sketch").where("doc_id <> centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct(),
         "pairs",
     )
-    alike = (
-        pairs.join(known.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(known.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(lambda b: _alike_rows(b, similarity), "a long, b long")
+    joined = stored(components(copies.union(_alike(pairs, known, similarity))), "joined")
+    # What the centres left apart meets within each sketch.
+    members = shared.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("doc_id", "sketch", F.coalesce("component_id", "doc_id").alias("joined")).distinct()
+    apart = members.groupBy("sketch").agg(F.count("*").alias("n"), F.min("joined").alias("low"), F.max("joined").alias("high")).where("low <> high")
+    dealt = (
+        members.join(apart.select("sketch", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "sketch")
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("doc_id", "joined", "sketch", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"))
     )
-    groups = components(copies.union(alike)).withColumnRenamed("id", "doc_id")
+    profiles = one_each.select("doc_id", "n_words", "profile").distinct()
+    possible = dealt.join(profiles, "doc_id").groupBy("sketch", "i", "j").applyInArrow(lambda g: _possible_pairs(g, similarity), "a long, b long")
+    left = stored(possible.subtract(pairs), "left")
+    ids = left.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    texts = stored(known.join(ids, "doc_id", "left_semi"), "texts")
+    groups = components(joined.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(_alike(left, texts, similarity))).withColumnRenamed("id", "doc_id")
     return lower.select("doc_id").join(groups, "doc_id", "left").select("doc_id", F.coalesce("component_id", "doc_id").alias("group_id"))

@@ -5,6 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from adrlens.llm import near_duplicates
 from adrlens.llm.edits import banded_distance, closest_passage
 from adrlens.llm.near_duplicates import near_duplicate_groups, order_sketches
 from adrlens.llm.words import cut_words
@@ -112,3 +113,17 @@ def test_texts_as_far_apart_as_allowed_are_found(spark):
     groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert all(r.group_id in (r.doc_id, r.doc_id - 1) for r in groups)
     assert sum(r.group_id < r.doc_id for r in groups) >= 0.93 * 300
+
+
+def test_copies_among_forms_of_one_template_are_found(spark, monkeypatch):
+    """Every form shares most sketches with forms that it is not alike, which are more than one block holds."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 40)
+    draw = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    template = [draw.choice(vocabulary) for _ in range(225)]
+    rows = []
+    for form in range(150):
+        text = template + [draw.choice(vocabulary) for _ in range(75)]
+        rows += [(2 * form, " ".join(text)), (2 * form + 1, " ".join(edited(draw, text, 36, vocabulary)))]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {i: i // 2 * 2 for i in range(300)}
