@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,9 +91,16 @@ def license_digest(text: Column) -> Column:
     return _once(canonical_text(text), lambda t: F.when(F.length(t) > 0, F.sha2(t, 256)))
 
 
+def full_licenses() -> list[tuple[str, str]]:
+    """The longer licences in full, from the files named after their SPDX identifiers."""
+    texts = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files("adrlens.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")]
+    # BSD licences often keep this line of the copyright notice.
+    return texts + [(name, "All rights reserved.\n" + text) for name, text in texts if name.startswith("BSD-")]
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``digest`` and ``license`` of the licences above."""
-    texts = spark.createDataFrame(KNOWN_LICENSES, "license string, text string")
+    """``digest`` and ``license`` of the licences above and of those in full."""
+    texts = spark.createDataFrame(KNOWN_LICENSES + full_licenses(), "license string, text string")
     return texts.select(license_digest(F.col("text")).alias("digest"), "license").distinct()
 
 

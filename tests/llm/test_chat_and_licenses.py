@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from adrlens.llm.chat import format_preferences
-from adrlens.llm.licenses import KNOWN_LICENSES, document_licenses, match_licenses
+from adrlens.llm.licenses import KNOWN_LICENSES, document_licenses, full_licenses, match_licenses
 
 TURNS = "conv_id long, turn long, role string, text string, prompt string"
 
@@ -36,3 +36,10 @@ def test_licences_in_other_layout_and_spelling(spark):
     assert got == {1: ("MIT", None), 2: ("MIT", None), 3: (None, None), 4: (None, None), 5: (None, None), 6: (None, None), 7: (None, ["CC-BY-NC-4.0", "MIT"]), 8: (None, None), None: ("MIT", None)}
     assert {r.doc_id for r in match_licenses(docs).where(F.col("digest").isNull()).collect()} == {4, 5, 6}
     assert document_licenses(docs.limit(0)).collect() == []
+
+
+def test_full_texts_of_common_licences_are_recognised(spark):
+    texts = full_licenses()
+    docs = spark.createDataFrame([(i, "Copyright (c) 2020 Some Body\n" + text.replace("\n", "\n  ")) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.license for r in match_licenses(docs).collect()} == {i: name for i, (name, _) in enumerate(texts)}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "CC0-1.0"} <= {name for name, _ in texts}
