@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from adrlens.llm.licenses import document_licenses
 from adrlens.llm.masked_lm import fit_masked_lm, score_documents
 from adrlens.llm.mixing import plan_mixture, words_taken
 from adrlens.llm.near_duplicates import near_duplicate_groups
+from adrlens.llm.packing import pack_pieces, token_pieces
 from adrlens.llm.quality import fit_quality, score_quality
 from adrlens.llm.repeats import remove_repeats
 from adrlens.llm.toxicity import fit_toxicity, score_toxicity
@@ -76,3 +79,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its group of near-duplicates, named by the smallest id, and whether it stands for the group."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents")).withColumn("kept", F.col("doc_id") == F.col("group_id"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Per piece of a document's tokens: a checksum of its ids and its place in the training sequences."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack_pieces(digests).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
