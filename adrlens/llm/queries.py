@@ -14,6 +14,7 @@ from adrlens.llm.mixing import plan_mixture, words_taken
 from adrlens.llm.near_duplicates import near_duplicate_groups
 from adrlens.llm.packing import pack_pieces, token_pieces
 from adrlens.llm.quality import fit_quality, score_quality
+from adrlens.llm.ranked_search import search_documents
 from adrlens.llm.repeats import remove_repeats
 from adrlens.llm.toxicity import fit_toxicity, score_toxicity
 from adrlens.llm.vectors import similar_vectors
@@ -87,3 +88,8 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
     pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack_pieces(digests).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark item: the 50 documents that rank highest for its terms."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

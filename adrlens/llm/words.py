@@ -81,14 +81,18 @@ def _hash_block(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights:
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def cut_words(texts: pa.Array, plain: bool = False) -> Words:
+def cut_words(texts: pa.Array, plain: bool = False, inside: np.ndarray = _IS_WORD, weights: np.ndarray | None = None) -> Words:
     """Cut and hash the words of every text; null and empty texts have none.
 
     plain: words that differ only in ASCII punctuation at their end hash alike.
+    inside: for each byte value, whether words are made of it. weights: for
+    each byte value, what it counts in the hash; bytes of equal weight are alike.
     """
+    if weights is None:
+        weights = _PLAIN if plain else _EXACT
     data, at = _text_bytes(texts)
     edge = np.zeros(len(data) + 2, bool)
-    edge[1:-1] = _IS_WORD[data]
+    edge[1:-1] = inside[data]
     turn = np.flatnonzero(edge[1:] != edge[:-1])
     touching = np.unique(at[edge[at] & edge[at + 1]])  # one text's last word ends where the next text's first starts
     if len(touching):
@@ -99,7 +103,7 @@ def cut_words(texts: pa.Array, plain: bool = False) -> Words:
     while first < len(starts):
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + BLOCK_BYTES, "right")))
         low, high = starts[first], ends[last - 1]
-        hashes[first:last] = _hash_block(data[low:high], starts[first:last] - low, ends[first:last] - low, _PLAIN if plain else _EXACT)
+        hashes[first:last] = _hash_block(data[low:high], starts[first:last] - low, ends[first:last] - low, weights)
         first = last
     return Words(data, hashes, starts, ends, np.searchsorted(starts, at))
 
