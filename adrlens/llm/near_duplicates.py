@@ -7,6 +7,10 @@ it depends on what the text says and on the sequence in which it says it.
 Texts that share a sketch are candidates, and those with at most one edit in
 five words belong together, as an alignment word by word shows. There are as
 many sketches as it takes to find texts that far apart.
+
+Alignments are made in rounds, and each round leaves out what the ones before
+have joined. So a group costs about as many of them as it has texts, however
+many of its pairs share a sketch.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrlens.llm.edits import banded_distance
@@ -116,28 +120,30 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch], length: int, sketches: int)
             )
 
 
-def _possible_pairs(group: pa.Table, similarity: float) -> pa.Table:
+def _possible_pairs(group: pa.Table, similarity: float, most: int) -> pa.Table:
     """Pairs between two blocks of a sketch's texts (or within its only block) that are not joined yet and may be alike.
 
     Each word that one text has more often than the other takes an edit, and
     the bins show no more such words than there are, so no pair is missed.
+    Each text comes with the ``most`` others that seem nearest to it, and
+    ``more`` says whether that leaves any out.
     """
     ids, joined, n, side = (group.column(c).to_numpy() for c in ("doc_id", "joined", "n_words", "side"))
     profiles = np.frombuffer(b"".join(group.column("profile").to_pylist()), np.uint8).reshape(-1, BINS).astype(np.float32)
     sizes, ones = profiles.sum(axis=1), np.ones(BINS, np.float32)
     same = group.column("i")[0].as_py() == group.column("j")[0].as_py()
-    right, a, b = np.flatnonzero(side == 1), [], []
+    right, found = np.flatnonzero(side == 1), [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, bool),)]
     for x in range(len(ids)) if same else np.flatnonzero(side == 0):
         others = np.arange(x + 1, len(ids)) if same else right
         limit = (1 - similarity) * np.maximum(n[others], n[x]) + 1e-9
         near = (joined[others] != joined[x]) & (np.abs(n[others] - n[x]) <= limit)
         others, limit = others[near], limit[near]
         if len(others):
-            others = others[np.maximum(profiles[others], profiles[x]) @ ones - np.minimum(sizes[others], sizes[x]) <= limit]
-            a.append(np.minimum(ids[others], ids[x]))
-            b.append(np.maximum(ids[others], ids[x]))
-    none = [np.zeros(0, np.int64)]
-    return pa.table({"a": np.concatenate(a or none), "b": np.concatenate(b or none)})
+            edits = np.maximum(profiles[others], profiles[x]) @ ones - np.minimum(sizes[others], sizes[x])
+            possible = np.flatnonzero(edits <= limit)
+            nearest = possible[np.lexsort((ids[others[possible]], edits[possible]))[:most]]
+            found.append((np.full(len(nearest), ids[x]), ids[others[nearest]], edits[nearest].astype(np.int64), np.full(len(nearest), len(possible) > most)))
+    return pa.table([np.concatenate(c) for c in zip(*found)], ["doc_id", "other", "edits", "more"])
 
 
 def _alike_rows(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -161,19 +167,47 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _as_links(joined: DataFrame) -> DataFrame:
+    return joined.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
+
+
+def _join_alike(links: DataFrame, pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Components of the links and of those pairs whose texts are alike."""
+    pairs = stored(pairs, "pairs")
+    of_pairs = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id", "left_semi")
+    return stored(components(links.union(_alike(pairs, stored(of_pairs, "texts"), similarity))), "joined")
+
+
+def _apart_in_sketches(shared: DataFrame, joined: DataFrame, profiles: DataFrame, similarity: float, most: int) -> DataFrame:
+    """For each text of a sketch that holds different groups, the nearest others there that may be alike."""
+    members = shared.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("doc_id", "sketch", F.coalesce("component_id", "doc_id").alias("joined")).distinct()
+    apart = members.groupBy("sketch").agg(F.count("*").alias("n"), F.min("joined").alias("low"), F.max("joined").alias("high")).where("low <> high")
+    dealt = (
+        members.join(apart.select("sketch", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "sketch")
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("doc_id", "joined", "sketch", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"))
+    )
+    return dealt.join(profiles, "doc_id").groupBy("sketch", "i", "j").applyInArrow(lambda g: _possible_pairs(g, similarity, most), "doc_id long, other long, edits long, more boolean")
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS, sketches: int | None = None) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and ``group_id``, the smallest doc_id of its group.
 
     Two texts belong together when edits to at most 1 - ``similarity`` of the
     longer one's words turn one into the other, ignoring case and punctuation
     at the end of words; groups join what such links connect. Exact copies are
-    one text from the start. The texts that share a sketch are first compared
-    with one of them, the one that shares most sketches with others, which joins
-    a group of any size at a comparison per member and sketch. Wherever a sketch
-    then still has texts of different groups, all of those are compared with one
-    another, in blocks: first by counts of their words, and by alignment if these
-    allow for it. So texts that share a sketch are never left unlinked when they
-    are alike.
+    one text from the start. Each text is first aligned with one other, the
+    centre that it shares most sketches with, then with the centres of its
+    other sketches unless it is in their group by then. Wherever a sketch still
+    has texts of different groups, counts of their words show which may be
+    alike, and each text is aligned with the nearest of these, then with four
+    times as many, until none is left. So texts that share a sketch are never
+    left unlinked when they are alike.
 
     ``sketches`` is by default the number that gives texts as far apart as
     ``similarity`` allows one in common with a probability of 0.97; closer ones
@@ -198,29 +232,35 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     copies = sketched.select("doc_id", "digest").join(texts, "digest").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     one_each = sketched.join(texts.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi")
     places = one_each.select("doc_id", F.explode("sketches").alias("sketch")).where("sketch <> 0")
-    # Each sketch's texts are compared with the one among them that shares most sketches: the text that the others are edits of.
+    # The text of a sketch that shares most sketches with others is its centre: the one that the others are edits of.
     counts = places.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(places.join(counts, "sketch"), "shared")
     ranked = shared.join(shared.groupBy("doc_id").agg(F.sum("n").alias("links")), "doc_id")
     centres = ranked.groupBy("sketch").agg(F.max(F.struct("links", (-F.col("doc_id")).alias("id"))).alias("most")).select("sketch", (-F.col("most.id")).alias("centre"))
-    pairs = stored(
-        shared.join(centres, "sketch").where("doc_id <> centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct(),
-        "pairs",
-    )
-    joined = stored(components(copies.union(_alike(pairs, known, similarity))), "joined")
-    # What the centres left apart meets within each sketch.
-    members = shared.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("doc_id", "sketch", F.coalesce("component_id", "doc_id").alias("joined")).distinct()
-    apart = members.groupBy("sketch").agg(F.count("*").alias("n"), F.min("joined").alias("low"), F.max("joined").alias("high")).where("low <> high")
-    dealt = (
-        members.join(apart.select("sketch", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "sketch")
-        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "joined", "sketch", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"))
+    near = stored(shared.join(centres, "sketch").where("doc_id <> centre").groupBy("doc_id", "centre").agg(F.count("*").alias("sketches")), "near")
+    nearest = near.groupBy("doc_id").agg(F.max(F.struct("sketches", (-F.col("centre")).alias("id"))).alias("most")).select("doc_id", (-F.col("most.id")).alias("centre"))
+    tried = _ordered(nearest, "doc_id", "centre")
+    joined = _join_alike(copies, tried, known, similarity)
+    # Texts that this leaves apart from the centre of another of their sketches are compared with that too.
+    at = joined.withColumnRenamed("component_id", "at")
+    apart = (
+        near.join(at.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        .join(at.select(F.col("id").alias("centre"), F.col("at").alias("centre_at")), "centre", "left")
+        .where("coalesce(at, doc_id) <> coalesce(centre_at, centre)")
     )
+    left = _ordered(apart, "doc_id", "centre").subtract(tried)
+    tried, most = stored(tried.union(left), "tried"), 1
+    joined = _join_alike(_as_links(joined), left, known, similarity)
+    # Then each text with the ones that seem nearest to it among all that share a sketch, a few at first.
     profiles = one_each.select("doc_id", "n_words", "profile").distinct()
-    possible = dealt.join(profiles, "doc_id").groupBy("sketch", "i", "j").applyInArrow(lambda g: _possible_pairs(g, similarity), "a long, b long")
-    left = stored(possible.subtract(pairs), "left")
-    ids = left.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    texts = stored(known.join(ids, "doc_id", "left_semi"), "texts")
-    groups = components(joined.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(_alike(left, texts, similarity))).withColumnRenamed("id", "doc_id")
+    while True:
+        possible = stored(_apart_in_sketches(shared, joined, profiles, similarity, most), "possible")
+        pairs = possible.select("doc_id", "other", "edits", F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("edits", "other"))
+        left = stored(pairs.withColumn("place", place).where(F.col("place") <= most).select("a", "b").distinct(), "left")
+        if left.isEmpty() and possible.where("more").isEmpty():
+            break
+        joined = _join_alike(_as_links(joined), left, known, similarity)
+        tried, most = tried.union(left), 4 * most
+    groups = joined.withColumnRenamed("id", "doc_id")
     return lower.select("doc_id").join(groups, "doc_id", "left").select("doc_id", F.coalesce("component_id", "doc_id").alias("group_id"))

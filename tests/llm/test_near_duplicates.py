@@ -127,3 +127,35 @@ def test_copies_among_forms_of_one_template_are_found(spark, monkeypatch):
         rows += [(2 * form, " ".join(text)), (2 * form + 1, " ".join(edited(draw, text, 36, vocabulary)))]
     groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.group_id for r in groups} == {i: i // 2 * 2 for i in range(300)}
+
+
+def alignments(spark, monkeypatch, rows):
+    """The groups, and how many pairs of texts were aligned to find them."""
+    pairs, alike = [], near_duplicates._alike
+    with monkeypatch.context() as patched:
+        patched.setattr(near_duplicates, "_alike", lambda p, *rest: pairs.append(p.count()) or alike(p, *rest))
+        groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    return {r.doc_id: r.group_id for r in groups}, sum(pairs)
+
+
+def test_alignments_grow_with_the_texts_of_a_group(spark, monkeypatch):
+    """Edits of a text that is not there itself, and one text that few others are alike."""
+    draw = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    text = [draw.choice(vocabulary) for _ in range(300)]
+    rows = [(i, " ".join(edited(draw, text, 30 if i else 55, vocabulary))) for i in range(800)]
+    _, half = alignments(spark, monkeypatch, rows[:400])
+    groups, whole = alignments(spark, monkeypatch, rows)
+    assert whole < 2.6 * half and whole < 12 * len(rows)
+    assert set(groups.values()) == {0} or set(groups.values()) == {0, 1}
+
+
+def test_short_texts_with_an_edit_are_found(spark):
+    draw = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    rows = []
+    for pair in range(400):
+        text = [draw.choice(vocabulary) for _ in range(12 + pair % 8)]
+        rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join(edited(draw, text, 1, vocabulary)))]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(r.group_id < r.doc_id for r in groups) >= 0.95 * 400
