@@ -37,7 +37,10 @@ _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 _CACHED = 1 << 14
 #: Texts of one sketch that meet at once; more are compared block by block.
 BLOCK = 1000
-BINS = 256
+#: Bins that words are counted in, and how many of them count as one at first.
+BINS, FOLD = 2048, 8
+#: Partners that a text gets from one block of a sketch at first.
+NEAREST = 32
 
 
 def labelled_shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,8 +106,8 @@ def order_sketches(words: Words, length: int, sketches: int) -> np.ndarray:
 
 
 def word_profiles(words: Words) -> np.ndarray:
-    """For each text, how many of its words fall into each of 256 bins, up to 255."""
-    at = words.text_of_word() * BINS + (words.hashes >> np.uint64(56)).astype(np.int64)
+    """For each text, how many of its words fall into each bin, up to 255."""
+    at = words.text_of_word() * BINS + (words.hashes % np.uint64(BINS)).astype(np.int64)
     return np.minimum(np.bincount(at, minlength=(len(words.offsets) - 1) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
 
 
@@ -115,8 +118,10 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch], length: int, sketches: int)
             found = order_sketches(words, length, sketches)
             lists = pa.ListArray.from_arrays(np.arange(0, found.size + 1, sketches, dtype=np.int32), found.view(np.int64).ravel())
             profiles = pa.array([p.tobytes() for p in word_profiles(words)], pa.binary())
+            marks = pa.array([m.tobytes() for m in found.astype(np.uint32)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("digest"), lists, pa.array(np.diff(words.offsets), pa.int64()), profiles], ["doc_id", "digest", "sketches", "n_words", "profile"]
+                [part.column("doc_id"), part.column("digest"), lists, pa.array(np.diff(words.offsets), pa.int64()), profiles, marks],
+                ["doc_id", "digest", "sketches", "n_words", "profile", "marks"],
             )
 
 
@@ -124,13 +129,17 @@ def _possible_pairs(group: pa.Table, similarity: float, most: int) -> pa.Table:
     """Pairs between two blocks of a sketch's texts (or within its only block) that are not joined yet and may be alike.
 
     Each word that one text has more often than the other takes an edit, and
-    the bins show no more such words than there are, so no pair is missed.
-    Each text comes with the ``most`` others that seem nearest to it, and
-    ``more`` says whether that leaves any out.
+    the bins show no more such words than there are, so no pair is missed. A
+    pair that shares several sketches is looked at in the first one. Each text
+    comes with the ``most`` others that seem nearest to it, and ``more`` says
+    whether that leaves any out.
     """
     ids, joined, n, side = (group.column(c).to_numpy() for c in ("doc_id", "joined", "n_words", "side"))
-    profiles = np.frombuffer(b"".join(group.column("profile").to_pylist()), np.uint8).reshape(-1, BINS).astype(np.float32)
-    sizes, ones = profiles.sum(axis=1), np.ones(BINS, np.float32)
+    profiles = np.frombuffer(b"".join(group.column("profile").to_pylist()), np.uint8).reshape(-1, BINS)
+    marks = np.frombuffer(b"".join(group.column("marks").to_pylist()), np.uint32).reshape(len(ids), -1)
+    marks = marks[:, : np.flatnonzero((marks == np.uint32(group.column("sketch")[0].as_py() & 0xFFFFFFFF)).all(axis=0))[0]]
+    coarse = profiles.reshape(len(ids), -1, FOLD).sum(axis=2, dtype=np.float32)
+    sizes, ones = coarse.sum(axis=1), np.ones(BINS // FOLD, np.float32)
     same = group.column("i")[0].as_py() == group.column("j")[0].as_py()
     right, found = np.flatnonzero(side == 1), [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, bool),)]
     for x in range(len(ids)) if same else np.flatnonzero(side == 0):
@@ -138,11 +147,14 @@ def _possible_pairs(group: pa.Table, similarity: float, most: int) -> pa.Table:
         limit = (1 - similarity) * np.maximum(n[others], n[x]) + 1e-9
         near = (joined[others] != joined[x]) & (np.abs(n[others] - n[x]) <= limit)
         others, limit = others[near], limit[near]
-        if len(others):
-            edits = np.maximum(profiles[others], profiles[x]) @ ones - np.minimum(sizes[others], sizes[x])
-            possible = np.flatnonzero(edits <= limit)
-            nearest = possible[np.lexsort((ids[others[possible]], edits[possible]))[:most]]
-            found.append((np.full(len(nearest), ids[x]), ids[others[nearest]], edits[nearest].astype(np.int64), np.full(len(nearest), len(possible) > most)))
+        near = ~(marks[others] == marks[x]).any(axis=1)
+        others, limit = others[near], limit[near]
+        near = np.maximum(coarse[others], coarse[x]) @ ones - np.minimum(sizes[others], sizes[x]) <= limit
+        others, limit = others[near], limit[near]
+        edits = np.maximum(profiles[others], profiles[x]).sum(axis=1, dtype=np.int64) - np.minimum(sizes[others], sizes[x]).astype(np.int64)
+        possible = np.flatnonzero(edits <= limit)
+        nearest = possible[np.lexsort((ids[others[possible]], edits[possible]))[:most]]
+        found.append((np.full(len(nearest), ids[x]), ids[others[nearest]], edits[nearest], np.full(len(nearest), len(possible) > most)))
     return pa.table([np.concatenate(c) for c in zip(*found)], ["doc_id", "other", "edits", "more"])
 
 
@@ -171,6 +183,12 @@ def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
+def _still_apart(pairs: DataFrame, joined: DataFrame, a: str, b: str) -> DataFrame:
+    """The pairs that are not in one group yet."""
+    of_a, of_b = joined.select(F.col("id").alias(a), F.col("component_id").alias("at_a")), joined.select(F.col("id").alias(b), F.col("component_id").alias("at_b"))
+    return pairs.join(of_a, a, "left").join(of_b, b, "left").where(F.coalesce("at_a", a) != F.coalesce("at_b", b))
+
+
 def _as_links(joined: DataFrame) -> DataFrame:
     return joined.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
 
@@ -205,8 +223,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     centre that it shares most sketches with, then with the centres of its
     other sketches unless it is in their group by then. Wherever a sketch still
     has texts of different groups, counts of their words show which may be
-    alike, and each text is aligned with the nearest of these, then with four
-    times as many, until none is left. So texts that share a sketch are never
+    alike, and each text is aligned with the nearest of these, then with more,
+    until none is left. So texts that share a sketch are never
     left unlinked when they are alike.
 
     ``sketches`` is by default the number that gives texts as far apart as
@@ -223,7 +241,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     known = lower.where("doc_id IS NOT NULL AND text IS NOT NULL")
     sketched = stored(
         known.select("doc_id", F.unhex(F.md5("text")).alias("digest"), "text").mapInArrow(
-            lambda b: _sketch_rows(b, shingle_words, sketches), "doc_id long, digest binary, sketches array<long>, n_words long, profile binary"
+            lambda b: _sketch_rows(b, shingle_words, sketches), "doc_id long, digest binary, sketches array<long>, n_words long, profile binary, marks binary"
         ),
         "sketches",
     )
@@ -242,25 +260,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     tried = _ordered(nearest, "doc_id", "centre")
     joined = _join_alike(copies, tried, known, similarity)
     # Texts that this leaves apart from the centre of another of their sketches are compared with that too.
-    at = joined.withColumnRenamed("component_id", "at")
-    apart = (
-        near.join(at.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        .join(at.select(F.col("id").alias("centre"), F.col("at").alias("centre_at")), "centre", "left")
-        .where("coalesce(at, doc_id) <> coalesce(centre_at, centre)")
-    )
-    left = _ordered(apart, "doc_id", "centre").subtract(tried)
-    tried, most = stored(tried.union(left), "tried"), 1
+    left = _ordered(_still_apart(near, joined, "doc_id", "centre"), "doc_id", "centre").subtract(tried)
     joined = _join_alike(_as_links(joined), left, known, similarity)
-    # Then each text with the ones that seem nearest to it among all that share a sketch, a few at first.
-    profiles = one_each.select("doc_id", "n_words", "profile").distinct()
-    while True:
-        possible = stored(_apart_in_sketches(shared, joined, profiles, similarity, most), "possible")
-        pairs = possible.select("doc_id", "other", "edits", F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    # Then each text with those that seem nearest to it among all that share a sketch: first with one, then with the others.
+    profiles, done = one_each.select("doc_id", "n_words", "profile", "marks").dropDuplicates(["doc_id"]), None
+    for most in (NEAREST, BLOCK):
+        possible = _apart_in_sketches(shared, joined, profiles, similarity, most)
+        possible = stored(possible if done is None else possible.join(done, ["doc_id", "other"], "left_anti"), "possible")
         place = F.row_number().over(Window.partitionBy("doc_id").orderBy("edits", "other"))
-        left = stored(pairs.withColumn("place", place).where(F.col("place") <= most).select("a", "b").distinct(), "left")
-        if left.isEmpty() and possible.where("more").isEmpty():
+        first = _ordered(possible.withColumn("place", place).where("place = 1"), "doc_id", "other")
+        joined = _join_alike(_as_links(joined), first, known, similarity)
+        rest = _ordered(_still_apart(possible, joined, "doc_id", "other"), "doc_id", "other").subtract(first)
+        joined = _join_alike(_as_links(joined), rest, known, similarity)
+        if possible.where("more").isEmpty():
             break
-        joined = _join_alike(_as_links(joined), left, known, similarity)
-        tried, most = tried.union(left), 4 * most
+        done = possible.select("doc_id", "other")
     groups = joined.withColumnRenamed("id", "doc_id")
     return lower.select("doc_id").join(groups, "doc_id", "left").select("doc_id", F.coalesce("component_id", "doc_id").alias("group_id"))

@@ -125,7 +125,7 @@ def fit_quality(docs: DataFrame, most_examples: int = MOST_EXAMPLES) -> LinearMo
     """Estimate the rules' accuracies over all of ``docs`` and train the scorer on the labels they imply.
 
     Null texts are left out. Where there are more than ``most_examples``
-    texts, about that many are taken by a hash of their text to train on.
+    texts, about that many are taken by a hash of their id and text to train on.
     """
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     # At most 3 ** RULES rows, however many texts there are.
@@ -133,7 +133,8 @@ def fit_quality(docs: DataFrame, most_examples: int = MOST_EXAMPLES) -> LinearMo
     codes, counts = counted["code"].to_numpy(np.int64), counted["n"].to_numpy(float)
     good = estimate(codes[:, None] // 3 ** np.arange(RULES) % 3, counts)
     share = min(1.0, most_examples / max(1, counts.sum()))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # Drawn by row, so that copies of one text come in proportion, and rows that repeat id and text come once.
+    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

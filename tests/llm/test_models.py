@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from adrlens.llm import quality
 from adrlens.llm.masked_lm import fit_masked_lm, log_likelihoods, score_documents
 from adrlens.llm.quality import fit_quality, score_quality
 from adrlens.llm.toxicity import fit_toxicity, score_toxicity
@@ -61,3 +62,13 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark):
     got = {r.doc_id: r for r in score_documents(docs, net).collect()}
     assert (got[9001].n_words, got[9001].log_likelihood, got[9001].mean_log_likelihood) == (0, 0.0, None) == tuple(got[9002])[1:]
     assert score_documents(docs.limit(0), fit_masked_lm(docs.limit(0))).collect() == []
+
+
+def test_a_text_on_a_third_of_all_rows_keeps_the_training_rows_bounded(spark, monkeypatch):
+    prose = "The river runs past the old mill, and children play on its banks until the evening bell rings."
+    rows = [(i, prose if i % 3 == 0 else f"{prose} Number {i} of the houses there is empty.") for i in range(3000)]
+    rows += [(7, "one id and text on many rows")] * 1000
+    seen = []
+    monkeypatch.setattr(quality, "fit_linear", lambda examples, *a, **k: seen.append(examples.count()))
+    quality.fit_quality(spark.createDataFrame(rows, "doc_id long, text string"), most_examples=300)
+    assert 150 < seen[0] < 400
