@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--output")
         p.add_argument("--mongo-uri")
         p.add_argument("--database", default="drug_safety")
-        p.add_argument("--single-line", action="store_true", help="fields never hold line breaks; split large files")
+        p.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks; each file is read by one task")
     sub.choices["stream"].add_argument("--checkpoint", required=True)
     sub.choices["stream"].add_argument("--trigger", default="30 seconds")
     sub.choices["stream"].add_argument("--files-per-trigger", type=int, default=1)
@@ -49,14 +49,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "batch":
         from adrlens.plans.batch_job import run_batch_indicators
 
-        summary = run_batch_indicators(spark, args.input, _target(args), multi_line=not args.single_line)
+        summary = run_batch_indicators(spark, args.input, _target(args), multi_line=args.multi_line)
         summary.show(truncate=False)
     elif args.command == "stream":
         from adrlens.sources.csv_reports import stream_reports_csv
         from adrlens.streaming.indicators import start_running_indicators
 
         stream = stream_reports_csv(
-            spark, args.input, files_per_trigger=args.files_per_trigger, multi_line=not args.single_line
+            spark, args.input, files_per_trigger=args.files_per_trigger, multi_line=args.multi_line
         )
         query = start_running_indicators(stream, _target(args), args.checkpoint, trigger=args.trigger)
         query.awaitTermination()

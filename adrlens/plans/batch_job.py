@@ -165,12 +165,13 @@ def run_batch_indicators(
     spark: SparkSession,
     input_path: str,
     target: ResultTarget,
-    multi_line: bool = True,
+    multi_line: bool = False,
     more_than: int = MIN_REPORTS,
 ) -> DataFrame:
     """Publish the eleven batch indicators from the CSV folder ``input_path``.
 
-    The folder is parsed once. With no input rows nothing is published
+    The folder is parsed once; ``multi_line`` is for files whose quoted fields
+    hold line breaks. With no input rows nothing is published
     (earlier results stay) and the returned summary is empty. Every write
     is attempted; failures are raised together afterwards.
     """

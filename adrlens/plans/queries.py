@@ -295,7 +295,7 @@ def reports_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     folder = new_run_folder(spark, "csv-roundtrip")
     write_reports_csv(read_reports(spark, data_dir), folder)
-    return read_reports_csv(spark, folder)
+    return read_reports_csv(spark, folder, multi_line=True)
 
 
 def csv_chunk_export(spark: SparkSession, data_dir: str, chunk_size: int = 5000) -> DataFrame:
@@ -364,6 +364,28 @@ def feed_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/quarantined")
 
 
+def csv_extract_split(spark: SparkSession, data_dir: str, chunk_size: int = 5000) -> DataFrame:
+    """The delivered files, taken as one extract in parts, cut into CSV files of ``chunk_size`` records in file order."""
+    from adrlens.session import new_run_folder
+    from adrlens.sinks.extract_split import split_extract
+    from adrlens.sources.tables import read_feed_files, read_feed_lines
+
+    folder = new_run_folder(spark, "extract-chunks")
+    return split_extract(read_feed_files(spark, data_dir), read_feed_lines(spark, data_dir), folder, chunk_size)
+
+
+def report_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every report, from the extract and then each delivered file merged in turn."""
+    from adrlens.session import new_run_folder
+    from adrlens.sources.tables import read_feed_files, read_feed_lines
+    from adrlens.streaming.report_table import ReportTable
+
+    table = ReportTable(spark, new_run_folder(spark, "report-table"))
+    table.load(read_reports(spark, data_dir))
+    table.merge_files(read_feed_files(spark, data_dir), read_feed_lines(spark, data_dir))
+    return table.current()
+
+
 # ---- learned summaries --------------------------------------------------------
 
 

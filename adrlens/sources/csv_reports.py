@@ -7,10 +7,9 @@ column's type reads as NULL, short rows are padded with NULL and extra
 fields are dropped. Quotes inside quoted fields are doubled, so the quote
 character is also the escape character.
 
-``multi_line`` lets a quoted field hold a line break. It makes each file
-one read task, which is what a feed of many modest files wants; set it to
-False for a few very large files whose fields never hold line breaks, so
-Spark can split each file across tasks.
+Every line is a record, however its line ends, and Spark splits large files
+across tasks. ``multi_line`` lets a quoted field hold a line break; each file
+is then one read task and must keep to one kind of line ending.
 """
 
 from __future__ import annotations
@@ -47,7 +46,7 @@ def _options(multi_line: bool, strict_header: bool, overrides: dict) -> dict:
 def read_reports_csv(
     spark: SparkSession,
     path: str,
-    multi_line: bool = True,
+    multi_line: bool = False,
     strict_header: bool = False,
     **overrides,
 ) -> DataFrame:
@@ -66,7 +65,7 @@ def stream_reports_csv(
     spark: SparkSession,
     path: str,
     files_per_trigger: int | None = 1,
-    multi_line: bool = True,
+    multi_line: bool = False,
     **overrides,
 ) -> DataFrame:
     """New CSV files arriving under ``path`` as a stream of raw reports.

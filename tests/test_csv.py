@@ -42,9 +42,9 @@ def test_roundtrip_of_awkward_values(spark, scratch):
     out = os.path.join(scratch, "csv")
     write_reports_csv(df, out)
     write_reports_csv(df.limit(2), out)  # a second write replaces the first
-    assert read_reports_csv(spark, out).count() == 2
+    assert read_reports_csv(spark, out, multi_line=True).count() == 2
     write_reports_csv(df, out)
-    assert_same_rows(read_reports_csv(spark, out).toPandas(), df.toPandas(), rel=0.0)
+    assert_same_rows(read_reports_csv(spark, out, multi_line=True).toPandas(), df.toPandas(), rel=0.0)
 
 
 def test_permissive_parsing_by_position(spark, scratch):
@@ -74,6 +74,15 @@ def test_permissive_parsing_by_position(spark, scratch):
         read_reports_csv(spark, folder, strict_header=True).collect()
 
 
+def test_lines_of_one_file_may_end_differently(spark, scratch):
+    folder = os.path.join(scratch, "mixed")
+    os.makedirs(folder)
+    last = ["1"] + [""] * 28 + ["20"]
+    with open(os.path.join(folder, "part.csv"), "wb") as fh:
+        fh.write((",".join(RAW_COLUMNS) + "\r\n" + ",".join(last) + "\r\n" + ",".join(last) + "\n" + ",".join(last)).encode())
+    assert [r.report_age_days for r in read_reports_csv(spark, folder).collect()] == [20, 20, 20]
+
+
 def test_missing_folder_raises_and_empty_folder_is_empty(spark, scratch):
     with pytest.raises(Exception):
         read_reports_csv(spark, os.path.join(scratch, "nope")).collect()
