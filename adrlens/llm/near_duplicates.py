@@ -15,6 +15,7 @@ many of its pairs share a sketch.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from math import ceil, log
 
@@ -39,8 +40,6 @@ _CACHED = 1 << 14
 BLOCK = 1000
 #: Bins that words are counted in, and how many of them count as one at first.
 BINS, FOLD = 2048, 8
-#: Partners that a text gets from one block of a sketch at first.
-NEAREST = 32
 
 
 def labelled_shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +116,7 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch], length: int, sketches: int)
             words = cut_words(part.column("text"), plain=True)
             found = order_sketches(words, length, sketches)
             lists = pa.ListArray.from_arrays(np.arange(0, found.size + 1, sketches, dtype=np.int32), found.view(np.int64).ravel())
-            profiles = pa.array([p.tobytes() for p in word_profiles(words)], pa.binary())
+            profiles = pa.array([zlib.compress(p.tobytes(), 1) for p in word_profiles(words)], pa.binary())
             marks = pa.array([m.tobytes() for m in found.astype(np.uint32)], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("digest"), lists, pa.array(np.diff(words.offsets), pa.int64()), profiles, marks],
@@ -125,23 +124,21 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch], length: int, sketches: int)
             )
 
 
-def _possible_pairs(group: pa.Table, similarity: float, most: int) -> pa.Table:
+def _possible_pairs(group: pa.Table, similarity: float) -> pa.Table:
     """Pairs between two blocks of a sketch's texts (or within its only block) that are not joined yet and may be alike.
 
     Each word that one text has more often than the other takes an edit, and
     the bins show no more such words than there are, so no pair is missed. A
-    pair that shares several sketches is looked at in the first one. Each text
-    comes with the ``most`` others that seem nearest to it, and ``more`` says
-    whether that leaves any out.
+    pair that shares several sketches is looked at in the first one.
     """
     ids, joined, n, side = (group.column(c).to_numpy() for c in ("doc_id", "joined", "n_words", "side"))
-    profiles = np.frombuffer(b"".join(group.column("profile").to_pylist()), np.uint8).reshape(-1, BINS)
+    profiles = np.frombuffer(b"".join(map(zlib.decompress, group.column("profile").to_pylist())), np.uint8).reshape(-1, BINS)
     marks = np.frombuffer(b"".join(group.column("marks").to_pylist()), np.uint32).reshape(len(ids), -1)
     marks = marks[:, : np.flatnonzero((marks == np.uint32(group.column("sketch")[0].as_py() & 0xFFFFFFFF)).all(axis=0))[0]]
     coarse = profiles.reshape(len(ids), -1, FOLD).sum(axis=2, dtype=np.float32)
     sizes, ones = coarse.sum(axis=1), np.ones(BINS // FOLD, np.float32)
     same = group.column("i")[0].as_py() == group.column("j")[0].as_py()
-    right, found = np.flatnonzero(side == 1), [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, bool),)]
+    right, found = np.flatnonzero(side == 1), [(np.zeros(0, np.int64),) * 3]
     for x in range(len(ids)) if same else np.flatnonzero(side == 0):
         others = np.arange(x + 1, len(ids)) if same else right
         limit = (1 - similarity) * np.maximum(n[others], n[x]) + 1e-9
@@ -153,9 +150,8 @@ def _possible_pairs(group: pa.Table, similarity: float, most: int) -> pa.Table:
         others, limit = others[near], limit[near]
         edits = np.maximum(profiles[others], profiles[x]).sum(axis=1, dtype=np.int64) - np.minimum(sizes[others], sizes[x]).astype(np.int64)
         possible = np.flatnonzero(edits <= limit)
-        nearest = possible[np.lexsort((ids[others[possible]], edits[possible]))[:most]]
-        found.append((np.full(len(nearest), ids[x]), ids[others[nearest]], edits[nearest], np.full(len(nearest), len(possible) > most)))
-    return pa.table([np.concatenate(c) for c in zip(*found)], ["doc_id", "other", "edits", "more"])
+        found.append((np.full(len(possible), ids[x]), ids[others[possible]], edits[possible]))
+    return pa.table([np.concatenate(c) for c in zip(*found)], ["doc_id", "other", "edits"])
 
 
 def _alike_rows(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -200,8 +196,8 @@ def _join_alike(links: DataFrame, pairs: DataFrame, texts: DataFrame, similarity
     return stored(components(links.union(_alike(pairs, stored(of_pairs, "texts"), similarity))), "joined")
 
 
-def _apart_in_sketches(shared: DataFrame, joined: DataFrame, profiles: DataFrame, similarity: float, most: int) -> DataFrame:
-    """For each text of a sketch that holds different groups, the nearest others there that may be alike."""
+def _apart_in_sketches(shared: DataFrame, joined: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of texts in different groups that share a sketch and may be alike, with the fewest edits that lie between them."""
     members = shared.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("doc_id", "sketch", F.coalesce("component_id", "doc_id").alias("joined")).distinct()
     apart = members.groupBy("sketch").agg(F.count("*").alias("n"), F.min("joined").alias("low"), F.max("joined").alias("high")).where("low <> high")
     dealt = (
@@ -210,7 +206,7 @@ def _apart_in_sketches(shared: DataFrame, joined: DataFrame, profiles: DataFrame
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("doc_id", "joined", "sketch", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"))
     )
-    return dealt.join(profiles, "doc_id").groupBy("sketch", "i", "j").applyInArrow(lambda g: _possible_pairs(g, similarity, most), "doc_id long, other long, edits long, more boolean")
+    return dealt.join(profiles, "doc_id").groupBy("sketch", "i", "j").applyInArrow(lambda g: _possible_pairs(g, similarity), "doc_id long, other long, edits long")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS, sketches: int | None = None) -> DataFrame:
@@ -223,8 +219,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     centre that it shares most sketches with, then with the centres of its
     other sketches unless it is in their group by then. Wherever a sketch still
     has texts of different groups, counts of their words show which may be
-    alike, and each text is aligned with the nearest of these, then with more,
-    until none is left. So texts that share a sketch are never
+    alike, and each text is aligned with the nearest of these, then with those
+    that are not in its group by then. So texts that share a sketch are never
     left unlinked when they are alike.
 
     ``sketches`` is by default the number that gives texts as far apart as
@@ -263,17 +259,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     left = _ordered(_still_apart(near, joined, "doc_id", "centre"), "doc_id", "centre").subtract(tried)
     joined = _join_alike(_as_links(joined), left, known, similarity)
     # Then each text with those that seem nearest to it among all that share a sketch: first with one, then with the others.
-    profiles, done = one_each.select("doc_id", "n_words", "profile", "marks").dropDuplicates(["doc_id"]), None
-    for most in (NEAREST, BLOCK):
-        possible = _apart_in_sketches(shared, joined, profiles, similarity, most)
-        possible = stored(possible if done is None else possible.join(done, ["doc_id", "other"], "left_anti"), "possible")
-        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("edits", "other"))
-        first = _ordered(possible.withColumn("place", place).where("place = 1"), "doc_id", "other")
-        joined = _join_alike(_as_links(joined), first, known, similarity)
-        rest = _ordered(_still_apart(possible, joined, "doc_id", "other"), "doc_id", "other").subtract(first)
-        joined = _join_alike(_as_links(joined), rest, known, similarity)
-        if possible.where("more").isEmpty():
-            break
-        done = possible.select("doc_id", "other")
+    profiles = one_each.select("doc_id", "n_words", "profile", "marks").dropDuplicates(["doc_id"])
+    possible = stored(_apart_in_sketches(shared, joined, profiles, similarity), "possible")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("edits", "other"))
+    first = _ordered(possible.withColumn("place", place).where("place = 1"), "doc_id", "other")
+    joined = _join_alike(_as_links(joined), first, known, similarity)
+    rest = _ordered(_still_apart(possible, joined, "doc_id", "other"), "doc_id", "other").subtract(first)
+    joined = _join_alike(_as_links(joined), rest, known, similarity)
     groups = joined.withColumnRenamed("id", "doc_id")
     return lower.select("doc_id").join(groups, "doc_id", "left").select("doc_id", F.coalesce("component_id", "doc_id").alias("group_id"))
