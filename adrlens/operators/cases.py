@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adrlens.functions.dates import receive_day
 from adrlens.functions.labels import seriousness_score
+from adrlens.operators.cleanup import clean_reports
 from adrlens.operators.components import components
 from adrlens.operators.quality import CASE_COLUMNS, suspected_duplicate_cases
 from adrlens.session import stored
@@ -53,3 +54,37 @@ def followup_escalations(raw: DataFrame) -> DataFrame:
         F.col("last.score").alias("last_score"),
         (F.col("last.fatal") & ~F.col("first.fatal")).alias("became_fatal"),
     )
+
+
+CASE_FIELDS = ("drug_name", "adverse_event", "receive_day", "age_years", "patient_sex", "country")
+
+
+def case_level_signals(raw: DataFrame, min_cases: int = 3) -> DataFrame:
+    """Proportional reporting ratio per drug and reaction, with its lower 95% bound, on cleaned values and with every case counted once.
+
+    Report numbers with a row each that agree in all of ``CASE_FIELDS`` are one
+    case, also through a chain of others; a case has all drugs and reactions
+    of its rows. Follow-ups, repeated rows and deliveries thus change nothing.
+    A pair whose reaction no other drug has gets NULL ratios.
+    """
+    known = clean_reports(raw, carry=("patient_sex",)).where("report_id IS NOT NULL")
+    rows = stored(known.select("report_id", *CASE_FIELDS).distinct(), "case-rows")
+    described = rows.dropna(subset=list(CASE_FIELDS))
+    first = described.groupBy(*CASE_FIELDS).agg(F.min("report_id").alias("b"))
+    groups = components(described.join(first, list(CASE_FIELDS)).select(F.col("report_id").alias("a"), "b"))
+    cases = rows.join(groups.withColumnRenamed("id", "report_id"), "report_id", "left").withColumn("case_id", F.coalesce("component_id", "report_id"))
+    complete = cases.groupBy("case_id").agg(F.count("drug_name").alias("drugs"), F.count("adverse_event").alias("events")).where("drugs > 0 AND events > 0")
+    cases = stored(cases.join(complete.select("case_id"), "case_id").select("case_id", "drug_name", "adverse_event"), "cases")
+
+    drugs, events = (cases.select("case_id", c).dropna().distinct() for c in ("drug_name", "adverse_event"))
+    total = complete.count()
+    a, drug, event = F.col("num_cases"), F.col("of_drug"), F.col("of_event")
+    others = event - a
+    prr = F.when(others > 0, (a / drug) / F.try_divide(others, total - drug))
+    error = F.sqrt(1 / a - 1 / drug + F.try_divide(F.lit(1), others) - F.try_divide(F.lit(1), total - drug))
+    return (
+        drugs.join(events, "case_id").groupBy("drug_name", "adverse_event").agg(F.count("*").alias("num_cases")).where(a >= min_cases)
+        .join(drugs.groupBy("drug_name").agg(F.count("*").alias("of_drug")), "drug_name")
+        .join(events.groupBy("adverse_event").agg(F.count("*").alias("of_event")), "adverse_event")
+        .select("drug_name", "adverse_event", "num_cases", prr.alias("prr"), (prr * F.exp(-1.96 * error)).alias("prr_lower"))
+    )

@@ -7,10 +7,15 @@ only shuffle is the final grouped count, combined partially per task.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrlens.functions.terms import reaction_terms
+from adrlens.session import stored
+
+#: A syndrome is listed whole on at least this share of the rows with reactions.
+SYNDROME_SHARE = 0.005
 
 
 def reaction_term_frequency(raw: DataFrame) -> DataFrame:
@@ -68,3 +73,28 @@ def reaction_term_pairs(raw: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("p.term_a").alias("term_a"), F.col("p.term_b").alias("term_b")).agg(
         F.count(F.lit(1)).alias("num_rows")
     )
+
+
+def reaction_syndromes(raw: DataFrame, min_share: float = SYNDROME_SHARE) -> DataFrame:
+    """Sets of three or more terms that at least ``min_share`` of the rows with reactions list together.
+
+    ``lift`` compares that with what chance would bring if the terms had
+    nothing to do with one another: above 1, they come together more often.
+    """
+    rows = raw.where("reactions IS NOT NULL").select(F.array_distinct(reaction_terms("reactions")).alias("terms"))
+    total = rows.count()
+    if total == 0:
+        return raw.sparkSession.createDataFrame([], "reaction_terms string, num_terms int, num_rows long, lift double")
+    sets = stored(FPGrowth(itemsCol="terms", minSupport=min_share).fit(rows).freqItemsets, "term-sets")
+    shares = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("term"), (F.col("freq") / total).alias("share"))
+    large = sets.where(F.size("items") > 2).select(F.array_sort("items").alias("items"), "freq")
+    return (
+        large.withColumn("term", F.explode("items"))
+        .join(shares, "term")
+        .groupBy("items", "freq")
+        .agg(F.product("share").alias("by_chance"))
+        .select(
+            F.array_join("items", ", ").alias("reaction_terms"), F.size("items").alias("num_terms"), F.col("freq").alias("num_rows"),
+            (F.col("freq") / total / F.col("by_chance")).alias("lift"),
+        )
+    )

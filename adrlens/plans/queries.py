@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from adrlens.operators import cases as cs
 from adrlens.operators import disproportionality as dp
 from adrlens.operators import indicators as ind
+from adrlens.operators import linkage as lk
+from adrlens.operators import monitoring as mo
+from adrlens.operators import periodic as pe
 from adrlens.operators import profiles as pf
 from adrlens.operators import quality as qa
 from adrlens.operators import sketches as sk
@@ -284,6 +287,44 @@ def heavy_hitter_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sk.heavy_hitter_drugs(read_reports(spark, data_dir))
 
 
+def reaction_syndromes(spark: SparkSession, data_dir: str, min_share: float = tm.SYNDROME_SHARE) -> DataFrame:
+    """Sets of three or more reaction terms that are often listed together."""
+    return tm.reaction_syndromes(read_reports(spark, data_dir), min_share)
+
+
+def weekly_signal_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports against those expected per drug and reaction, and the week of the first alert."""
+    return mo.weekly_signal_monitoring(read_reports(spark, data_dir))
+
+
+def drug_report_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each drug's monthly reports kept to one level."""
+    return mo.drug_report_level_shifts(read_reports(spark, data_dir))
+
+
+def probable_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of report numbers that agree in more than chance explains."""
+    return lk.probable_duplicate_reports(read_reports(spark, data_dir))
+
+
+def periodic_safety_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and total reports per manufacturer, drug and reaction, in one folder per manufacturer so that each can be handed over alone."""
+    lines = pe.periodic_safety_tables(read_reports(spark, data_dir))
+    folder = new_run_folder(spark, "periodic-tables")
+    lines.repartition("manufacturer").write.partitionBy("manufacturer").parquet(folder)
+    return spark.read.schema(lines.schema).parquet(folder).select(*lines.columns)
+
+
+def case_level_signals(spark: SparkSession, data_dir: str, target: ResultTarget | None = None) -> DataFrame:
+    """Signals over the extract and all delivered files together, every case counted once; the result replaces the previous one."""
+    from adrlens.sources.feed import feed_records
+    from adrlens.sources.tables import read_feed_files, read_feed_lines
+
+    extract = read_reports(spark, data_dir)
+    delivered = feed_records(read_feed_lines(spark, data_dir).join(read_feed_files(spark, data_dir).select("file_id"), "file_id", "left_semi"))
+    return _published(cs.case_level_signals(extract.unionByName(delivered.select(*extract.columns))), "case_level_signals", target)
+
+
 # ---- CSV publication and export --------------------------------------------
 
 

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adrlens.functions.dates import receive_day
 from adrlens.functions.labels import is_severe, report_month, seriousness_score, weighted_score
 from adrlens.operators.aggregates import RISK_WEIGHTS, SIGNAL_WEIGHTS
+from adrlens.operators.cleanup import clean_reports
 from adrlens.sinks.results import ResultTarget
 from adrlens.sources.files import read_folder
 from adrlens.streaming.publish import SnapshotPublisher
@@ -195,3 +196,35 @@ def start_weekly_reports(
     )
 
 
+SILENCES = "silent_manufacturers"
+
+
+def manufacturer_days(raw_stream: DataFrame) -> DataFrame:
+    """The days on which each manufacturer's reports were received, kept as state: no more rows than the calendar has days for each."""
+    known = clean_reports(raw_stream).where("report_id IS NOT NULL AND manufacturer IS NOT NULL AND receive_day IS NOT NULL")
+    return known.groupBy("manufacturer", "receive_day").agg(F.count("*").alias("num_rows"))
+
+
+def silences(days: DataFrame, silence_days: int = 30) -> DataFrame:
+    """Spells of more than ``silence_days`` days without a report of a manufacturer.
+
+    One that still lasts has no ``next_day`` and runs to the latest day of any
+    manufacturer.
+    """
+    latest = days.agg(F.max("receive_day")).first()[0]
+    next_day = F.lead("receive_day").over(Window.partitionBy("manufacturer").orderBy("receive_day"))
+    spells = days.select("manufacturer", F.col("receive_day").alias("last_day"), next_day.alias("next_day"))
+    return spells.withColumn("silent_days", F.date_diff(F.coalesce("next_day", F.lit(latest).cast("date")), "last_day")).where(F.col("silent_days") > silence_days)
+
+
+def start_silence_watch(
+    raw_stream: DataFrame, target: ResultTarget, checkpoint: str, available_now: bool = False,
+    trigger: str | None = "30 seconds", silence_days: int = 30,
+) -> StreamingQuery:
+    """Republish all silences after each micro-batch, those that still last included.
+
+    A late report counts on the day it was received, so it may shorten, split
+    or withdraw a silence. The days seen survive a restart in the checkpoint.
+    """
+    publisher = SnapshotPublisher(target, lambda days: {SILENCES: silences(days, silence_days)})
+    return _start(manufacturer_days(raw_stream), "complete", publisher, checkpoint, available_now, trigger)
