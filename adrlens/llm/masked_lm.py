@@ -1,9 +1,14 @@
 """Score documents by masked pseudo-likelihood.
 
-A small network predicts every word from the two words on either side of it.
-It tells frequent words apart and puts rarer ones into classes; within a class
-words are as likely as the whole corpus has them. A document's score is the
-sum of the log-probabilities of its words, each given its neighbours.
+A small network predicts every word from the two words on either side of it:
+first its class, then the word within the class, both from the same view of
+the neighbours. Classes are runs of words of similar frequency, so that common
+words have small ones. A document's score is the sum of the log-probabilities
+of its words, each given its neighbours.
+
+The vocabulary grows with the corpus up to ``VOCABULARY`` words, which bounds
+the network at 13 MB. All rarer words are predicted as one, and are equally likely
+within it.
 """
 
 from __future__ import annotations
@@ -17,145 +22,186 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrlens.llm.words import Words, cut_words, mix, slices
-
-BUCKET_BITS = 18  # words are counted by hash, so that the counts stay bounded
-CLASSES = 64
-OWN_CLASS = 48  # this many frequent words are a class each
-CONTEXTS = 1024  # words told apart as neighbours; the others look alike
-WIDTH = 32
-SIDES = (-2, -1, 1, 2)
-#: One word in so many of every document trains the network in each round.
-TRAIN_EVERY = 8
+from adrlens.session import stored
+
+VOCABULARY = 1 << 15
+#: Words seen less often are never told apart.
+LEAST_COUNT = 5
+CLASSES = 128
+WIDTH = 32  # the last place of each vector is a bias
+#: Neighbours: where they stand, which table has their vectors, and how much they count.
+SIDES = ((-2, 0, 0.5), (-1, 0, 1.0), (1, 1, 1.0), (2, 1, 0.5))
+#: Every word trains the network in one of these rounds.
 ROUNDS = 2
-_BATCH = 4096
+RATE = 0.1
+_BATCH = 1 << 13
 
 
 @dataclass
 class Network:
-    word_class: np.ndarray  # of each bucket
-    context: np.ndarray  # of each bucket, from 1; 0 stands for all others and for the text's edge
-    within: np.ndarray  # log-probability of each bucket within its class
-    weights: np.ndarray  # rows: a vector per side and context, one per class, and the classes' biases
-
-    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Views of the weights: neighbours by side, class vectors and biases."""
-        split = len(SIDES) * CONTEXTS
-        return self.weights[:split].reshape(len(SIDES), CONTEXTS, WIDTH), self.weights[split : split + CLASSES], self.weights[split + CLASSES :].reshape(-1)[:CLASSES]
-
-
-def start_network(buckets: np.ndarray, counts: np.ndarray) -> Network:
-    """A network that knows how common words are, but nothing yet about their neighbours."""
-    n = np.full(1 << BUCKET_BITS, 0.5)
-    n[buckets] += counts
-    rank = np.empty(len(n), np.int64)
-    rank[np.argsort(-n, kind="stable")] = np.arange(len(n))
-    word_class = np.where(rank < OWN_CLASS, rank, OWN_CLASS + rank % (CLASSES - OWN_CLASS))
-    totals = np.bincount(word_class, n, CLASSES)
-    rows = len(SIDES) * CONTEXTS + CLASSES + CLASSES // WIDTH
-    net = Network(word_class, np.where(rank < CONTEXTS - 1, rank + 1, 0), np.log(n / totals[word_class]).astype(np.float32), np.random.default_rng(0).normal(0, 0.1, (rows, WIDTH)).astype(np.float32))
-    net.parts()[2][:] = np.log(totals / totals.sum())
+    hashes: np.ndarray  # of the known words, ascending
+    ranks: np.ndarray  # by frequency, of the words in ``hashes``; the next rank stands for all rare words
+    starts: np.ndarray  # first rank of each class
+    n_rare: int  # how many different rare words there are
+    weights: np.ndarray  # a vector per rank (and for the text's edge) as earlier neighbour, as later one and as the word itself, then one per class
+
+    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Views of the weights: earlier and later neighbours, words, classes."""
+        n = len(self.hashes) + 2
+        return self.weights[:n], self.weights[n : 2 * n], self.weights[2 * n : 3 * n], self.weights[3 * n :]
+
+
+def start_network(hashes: np.ndarray, counts: np.ndarray, n_rare: int, rare_count: int) -> Network:
+    """A network that knows how common words are (most frequent first), but nothing yet about their neighbours."""
+    n = np.append(counts, max(rare_count, 1)).astype(float)
+    share = np.cumsum(np.sqrt(n))
+    class_of = ((share - np.sqrt(n)) / share[-1] * CLASSES).astype(int)
+    _, starts, class_of = np.unique(class_of, return_index=True, return_inverse=True)
+    totals = np.bincount(class_of, n)
+    order = np.argsort(hashes)
+    size = len(n) + 1
+    net = Network(hashes[order], order, starts, max(n_rare, 1), np.zeros((3 * size + len(starts), WIDTH), np.float32))
+    before, after, words, classes = net.parts()
+    for table in (before, after):
+        table[:] = np.random.default_rng(0).normal(0, 0.1, table.shape)
+    words[: len(n), -1] = np.log(n / totals[class_of])
+    classes[:, -1] = np.log(totals / totals.sum())
     return net
 
 
-def _buckets(words: Words) -> np.ndarray:
-    return (words.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+def _ranks(net: Network, words: Words) -> np.ndarray:
+    if not len(net.hashes):
+        return np.zeros(len(words.hashes), np.int64)
+    at = np.minimum(np.searchsorted(net.hashes, words.hashes), len(net.hashes) - 1)
+    return np.where(net.hashes[at] == words.hashes, net.ranks[at], len(net.hashes))
 
 
-def _neighbours(words: Words, contexts: np.ndarray) -> np.ndarray:
-    """Contexts on each side of each word; 0 beyond the text's edges."""
-    n, reach = len(contexts), max(SIDES)
-    padded = np.concatenate([np.zeros(reach, np.int64), contexts, np.zeros(reach, np.int64)])
-    text = np.concatenate([np.full(reach, -1), words.text_of_word(), np.full(reach, -1)])
+def _neighbours(words: Words, ranks: np.ndarray, edge: int) -> np.ndarray:
+    """Ranks of the words around each word; ``edge`` beyond its text."""
+    n, reach = len(ranks), max(s for s, _, _ in SIDES)
+    padded = np.pad(ranks, reach, constant_values=edge)
+    text = np.pad(words.text_of_word(), reach, constant_values=-1)
     own = text[reach : reach + n]
-    return np.stack([np.where(text[reach + s : reach + s + n] == own, padded[reach + s : reach + s + n], 0) for s in SIDES], axis=1)
+    return np.stack([np.where(text[reach + s : reach + s + n] == own, padded[reach + s : reach + s + n], edge) for s, _, _ in SIDES], axis=1)
 
 
-def _log_classes(net: Network, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hidden layer and the log-probability of each class, for each row of neighbours."""
-    sides, classes, bias = net.parts()
-    hidden = sides[0][around[:, 0]]
-    for s in range(1, len(SIDES)):
-        hidden = hidden + sides[s][around[:, s]]
-    np.tanh(hidden, out=hidden)
-    logits = hidden @ classes.T + bias
+def _log_shares(logits: np.ndarray) -> np.ndarray:
     logits -= logits.max(axis=1, keepdims=True)
-    return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
-def train(net: Network, around: np.ndarray, targets: np.ndarray, squares: np.ndarray, rate: float = 0.1) -> None:
-    """One pass of gradient steps (Adagrad) over the examples, changing the network's weights."""
-    split = len(SIDES) * CONTEXTS
-    for at in range(0, len(targets), _BATCH):
-        x, y = around[at : at + _BATCH], targets[at : at + _BATCH]
-        hidden, logs = _log_classes(net, x)
-        error = np.exp(logs)
-        error[np.arange(len(y)), y] -= 1
-        error /= len(y)
-        back = (error @ net.parts()[1]) * (1 - hidden**2)
-        gradient = np.zeros_like(net.weights)
-        for s in range(len(SIDES)):
-            np.add.at(gradient, s * CONTEXTS + x[:, s], back)
-        gradient[split : split + CLASSES] = error.T @ hidden
-        gradient[split + CLASSES :] = error.sum(axis=0).reshape(-1, WIDTH)
-        squares += gradient**2
-        net.weights -= rate * gradient / np.sqrt(squares + 1e-10)
+    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+def _learn(weights: np.ndarray, squares: np.ndarray, rows: slice | np.ndarray, gradient: np.ndarray) -> None:
+    """A gradient step (Adagrad) for some rows."""
+    squares[rows] += gradient**2
+    weights[rows] -= RATE * gradient / np.sqrt(squares[rows])
+
+
+def predict(net: Network, around: np.ndarray, targets: np.ndarray, squares: np.ndarray | None = None) -> np.ndarray:
+    """Log-probability of each target, which must ascend, given the ranks around it; with ``squares`` the network learns from them."""
+    before, after, words, classes = net.parts()
+    hidden = np.zeros((len(targets), WIDTH), np.float32)
+    for s, (_, table, weight) in enumerate(SIDES):
+        hidden += np.float32(weight) * (before, after)[table][around[:, s]]
+    np.tanh(hidden, out=hidden)
+    hidden[:, -1] = 1
+    back = np.zeros_like(hidden)
+
+    def choose(rows: slice, table: np.ndarray, options: slice, right: np.ndarray, first_row: int) -> np.ndarray:
+        """Log-probability of the right one of some options, for some rows."""
+        logs, at = _log_shares(hidden[rows] @ table[options].T), np.arange(len(right))
+        found = logs[at, right]
+        if squares is not None:
+            error = np.exp(logs)
+            error[at, right] -= 1
+            back[rows] += error @ table[options]
+            _learn(table, squares[first_row : first_row + len(table)], options, error.T @ hidden[rows])
+        return found
+
+    kinds = np.searchsorted(net.starts, targets, "right") - 1
+    size, ends = len(before), np.append(net.starts[1:], len(net.hashes) + 1)
+    out = choose(slice(None), classes, slice(None), kinds, 3 * size)
+    bounds = np.searchsorted(kinds, np.arange(len(net.starts) + 1))
+    for k in np.flatnonzero(np.diff(bounds)):
+        if ends[k] - net.starts[k] > 1:
+            rows = slice(bounds[k], bounds[k + 1])
+            out[rows] += choose(rows, words, slice(net.starts[k], ends[k]), targets[rows] - net.starts[k], 2 * size)
+    if squares is not None:
+        back *= 1 - hidden**2
+        # Each neighbour's share of the gradient, summed for equal neighbours.
+        places = np.concatenate([around[:, s] + table * size for s, (_, table, _) in enumerate(SIDES)])
+        order = np.argsort(places, kind="stable")
+        rows, first = np.unique(places[order], return_index=True)
+        shares = np.concatenate([np.float32(weight) * back for _, _, weight in SIDES])
+        _learn(net.weights, squares, rows, np.add.reduceat(shares[order], first, axis=0))
+    return out
 
 
 def fit_masked_lm(docs: DataFrame, rounds: int = ROUNDS) -> Network:
-    """Count all words of ``docs`` and train the network on every document.
+    """Count all words of ``docs`` and train the network on every one of them.
 
-    In each round every task trains a copy of the network on its documents;
-    the next round starts from the copies' mean, weighted by their examples.
+    In each round every task trains a copy of the network on its documents.
+    The next round starts from the copies' mean, in which a word's vector
+    weighs as much as a copy had to learn about it.
     """
     texts = docs.select(F.lower("text").alias("text")).where("text IS NOT NULL")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                total += np.bincount(_buckets(cut_words(part.column("text"))), minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bucket", "n"])
+                found, n = np.unique(cut_words(part.column("text")).hashes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
 
-    counts = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    net = start_network(counts["bucket"].to_numpy(np.int64), counts["n"].to_numpy(float))
+    counts = stored(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    known = counts.where(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
+    different, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    net = start_network(known["word"].to_numpy(np.int64).view(np.uint64), known["n"].to_numpy(float), different - len(known), total - int(known["n"].sum()))
     columns = [f"w{i}" for i in range(WIDTH)]
 
     for turn in range(rounds):
 
         def learn(batches: Iterator[pa.RecordBatch], turn: int = turn, start: Network = net) -> Iterator[pa.RecordBatch]:
-            own = Network(start.word_class, start.context, start.within, start.weights.copy())
-            squares, seen = np.zeros_like(own.weights), 0
+            own = Network(start.hashes, start.ranks, start.starts, start.n_rare, start.weights.copy())
+            squares = np.ones_like(own.weights)
             for batch in batches:
                 for part in slices(batch, "text"):
                     words = cut_words(part.column("text"))
-                    buckets = _buckets(words)
-                    place = np.arange(len(buckets), dtype=np.uint64) - np.repeat(words.offsets[:-1], np.diff(words.offsets)).astype(np.uint64)
-                    chosen = np.flatnonzero(mix(words.hashes + place * np.uint64(977) + np.uint64(turn)) % np.uint64(TRAIN_EVERY) == 0)
+                    ranks = _ranks(own, words)
+                    around = _neighbours(words, ranks, len(own.hashes) + 1)
+                    place = np.arange(len(ranks), dtype=np.uint64) - np.repeat(words.offsets[:-1], np.diff(words.offsets)).astype(np.uint64)
+                    chosen = np.flatnonzero(mix(words.hashes + place * np.uint64(977)) % np.uint64(rounds) == turn)
                     chosen = chosen[np.argsort(mix(chosen.astype(np.uint64)))]
-                    train(own, _neighbours(words, own.context[buckets])[chosen], own.word_class[buckets[chosen]], squares)
-                    seen += len(chosen)
-            if seen:
-                weights = own.weights.astype(float) * seen
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights))), pa.array(np.full(len(weights), float(seen))), *map(pa.array, weights.T.copy())], ["row", "seen", *columns])
-
-        schema = "row long, seen double, " + ", ".join(f"{c} double" for c in columns)
-        means = texts.mapInArrow(learn, schema).groupBy("row").agg(*[(F.sum(c) / F.sum("seen")).alias(c) for c in columns]).toPandas().sort_values("row")
-        if len(means):
-            net = Network(net.word_class, net.context, net.within, means[columns].to_numpy(np.float32))
+                    for at in range(0, len(chosen), _BATCH):
+                        rows = chosen[at : at + _BATCH]
+                        rows = rows[np.argsort(ranks[rows], kind="stable")]
+                        predict(own, around[rows], ranks[rows], squares)
+            learned = squares.sum(axis=1, dtype=float) - WIDTH
+            rows = np.flatnonzero(learned > 0)
+            weights = own.weights[rows] * learned[rows, None]
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(learned[rows]), *map(pa.array, weights.T.copy())], ["row", "learned", *columns])
+
+        schema = "row long, learned double, " + ", ".join(f"{c} double" for c in columns)
+        means = texts.mapInArrow(learn, schema).groupBy("row").agg(*[(F.sum(c) / F.sum("learned")).alias(c) for c in columns]).toPandas()
+        weights = net.weights.copy()
+        weights[means["row"].to_numpy(np.int64)] = means[columns].to_numpy(np.float32)
+        net = Network(net.hashes, net.ranks, net.starts, net.n_rare, weights)
     return net
 
 
+def word_log_likelihoods(net: Network, words: Words) -> np.ndarray:
+    """Log-probability of each word, given its neighbours."""
+    ranks = _ranks(net, words)
+    around = _neighbours(words, ranks, len(net.hashes) + 1)
+    logs = np.where(ranks == len(net.hashes), -np.log(net.n_rare), 0.0)
+    for at in range(0, len(ranks), _BATCH):
+        rows = at + np.argsort(ranks[at : at + _BATCH], kind="stable")
+        logs[rows] += predict(net, around[rows], ranks[rows])
+    return logs
+
+
 def log_likelihoods(net: Network, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Number of words of each text, and the sum of their log-probabilities."""
     words = cut_words(texts)
-    buckets = _buckets(words)
-    around, targets = _neighbours(words, net.context[buckets]), net.word_class[buckets]
-    logs = net.within[buckets].astype(float)
-    for at in range(0, len(buckets), _BATCH):
-        y = targets[at : at + _BATCH]
-        logs[at : at + _BATCH] += _log_classes(net, around[at : at + _BATCH])[1][np.arange(len(y)), y]
-    return np.diff(words.offsets), np.bincount(words.text_of_word(), logs, len(texts))
+    return np.diff(words.offsets), np.bincount(words.text_of_word(), word_log_likelihoods(net, words), len(texts))
 
 
 def score_documents(docs: DataFrame, net: Network) -> DataFrame:

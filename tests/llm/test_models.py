@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow as pa
 
 from adrlens.llm import quality
-from adrlens.llm.masked_lm import fit_masked_lm, log_likelihoods, score_documents
+from adrlens.llm.masked_lm import fit_masked_lm, log_likelihoods, score_documents, word_log_likelihoods
 from adrlens.llm.quality import fit_quality, score_quality
 from adrlens.llm.toxicity import fit_toxicity, score_toxicity
+from adrlens.llm.words import cut_words
 
 DOCS = "doc_id long, text string, score string"
 ODD = [(9001, None), (9002, ""), (9003, "x " * 300_000), (9004, "one"), (None, "words without an id")]
@@ -64,6 +65,25 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark):
     assert score_documents(docs.limit(0), fit_masked_lm(docs.limit(0))).collect() == []
 
 
+def test_rare_words_are_expected_where_their_neighbours_are(spark):
+    """3,000 words of equal frequency in 60 topics, so only the neighbours tell which is likely."""
+    draw = random.Random(1)
+
+    def text(n):
+        topic = draw.randrange(60)
+        return [f"t{topic}w{draw.randrange(50)}" for _ in range(n)]
+
+    docs = spark.createDataFrame([(i, " ".join(text(300))) for i in range(2000)], "doc_id long, text string").repartition(2)
+    net = fit_masked_lm(docs)
+    assert len(net.hashes) == 3000
+    held = [text(101) for _ in range(60)]
+    strange = [[text(1)[0] if i % 10 == 5 else w for i, w in enumerate(t)] for t in held]
+    own, other = (word_log_likelihoods(net, cut_words(pa.array([" ".join(t) for t in texts]))).reshape(60, 101)[:, 5::10] for texts in (held, strange))
+    assert own.mean() > other.mean() + 1 and own.mean() > np.log(1 / 3000) + 1
+    every_word = word_log_likelihoods(net, cut_words(pa.array([f"t1w1 t1w2 t{a}w{b} t1w3 t1w4" for a in range(60) for b in range(50)])))[2::5]
+    assert abs(np.exp(every_word).sum() - 1) < 0.01
+
+
 def test_a_text_on_a_third_of_all_rows_keeps_the_training_rows_bounded(spark, monkeypatch):
     prose = "The river runs past the old mill, and children play on its banks until the evening bell rings."
     rows = [(i, prose if i % 3 == 0 else f"{prose} Number {i} of the houses there is empty.") for i in range(3000)]
