@@ -34,7 +34,8 @@ SIDES = ((-2, 0, 0.5), (-1, 0, 1.0), (1, 1, 1.0), (2, 1, 0.5))
 #: Every word trains the network in one of these rounds.
 ROUNDS = 2
 RATE = 0.1
-_BATCH = 1 << 13
+_BATCH = 1 << 14
+_MOST_LOG_ODDS = np.float32(60)  # keeps exponentials within single precision
 
 
 @dataclass
@@ -85,11 +86,6 @@ def _neighbours(words: Words, ranks: np.ndarray, edge: int) -> np.ndarray:
     return np.stack([np.where(text[reach + s : reach + s + n] == own, padded[reach + s : reach + s + n], edge) for s, _, _ in SIDES], axis=1)
 
 
-def _log_shares(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
 def _learn(weights: np.ndarray, squares: np.ndarray, rows: slice | np.ndarray, gradient: np.ndarray) -> None:
     """A gradient step (Adagrad) for some rows."""
     squares[rows] += gradient**2
@@ -108,10 +104,15 @@ def predict(net: Network, around: np.ndarray, targets: np.ndarray, squares: np.n
 
     def choose(rows: slice, table: np.ndarray, options: slice, right: np.ndarray, first_row: int) -> np.ndarray:
         """Log-probability of the right one of some options, for some rows."""
-        logs, at = _log_shares(hidden[rows] @ table[options].T), np.arange(len(right))
-        found = logs[at, right]
+        at = np.arange(len(right))
+        odds = hidden[rows] @ table[options].T
+        np.minimum(odds, _MOST_LOG_ODDS, out=odds)
+        found = odds[at, right]
+        np.exp(odds, out=odds)
+        total = odds.sum(axis=1)
+        found -= np.log(total)
         if squares is not None:
-            error = np.exp(logs)
+            error = np.divide(odds, total[:, None], out=odds)
             error[at, right] -= 1
             back[rows] += error @ table[options]
             _learn(table, squares[first_row : first_row + len(table)], options, error.T @ hidden[rows])
