@@ -75,6 +75,11 @@ def test_report_table_keeps_the_latest_version_and_merges_no_file_twice(spark, s
         ("A", day(2026, 1, 5), 7, "later in 7"), ("B", day(2026, 1, 9), None, "stays"), ("C", None, 9, "undated too"), ("D", None, 5, "no such day"),
     }
     assert sorted(r.file_id for r in again.merged_files().collect()) == [5, 7, 9]
+    # Files 5 and 7 were merged in one pass, and the table of each is there.
+    assert len(glob.glob(f"{scratch}/table/log/merge=*")) == 3
+    for file, version in {5: (5, "from 5"), 7: (7, "later in 7")}.items():
+        then = {r.report_id: (r.file_id, r.suspect_drug) for r in again.current(after=file).collect()}
+        assert then == {"A": version, "B": (None, "stays"), "C": (None, "undated"), "D": (5, "no such day")}
 
 
 def test_only_plain_numbers_are_read(spark):
