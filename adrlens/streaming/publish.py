@@ -10,6 +10,7 @@ are repaired rather than left stale.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame
 
 from adrlens.sinks.results import ResultTarget, publish_results
 
+#: Rows of a snapshot that one task rolls up.
+ROWS_PER_TASK = 100_000
+
 Rollup = Callable[[DataFrame], dict[str, DataFrame]]
 
 
@@ -30,8 +34,10 @@ class SnapshotPublisher:
     def __call__(self, snapshot: DataFrame, batch_id: int) -> None:
         snapshot.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if snapshot.count() == 0:
+            rows = snapshot.count()
+            if rows == 0:
                 return
-            publish_results(self.rollup(snapshot), self.target)
+            # A small snapshot is rolled up and written in one task, without shuffles or many tiny files.
+            publish_results(self.rollup(snapshot.coalesce(math.ceil(rows / ROWS_PER_TASK))), self.target)
         finally:
             snapshot.unpersist()

@@ -266,3 +266,11 @@ def test_a_snapshot_belongs_to_the_file_just_taken(spark, scratch):
 def test_an_empty_report_table_gives_no_rows(spark, scratch, name):
     spark.createDataFrame([], RAW_SCHEMA).write.parquet(os.path.join(scratch, "drug_event_reports.parquet"))
     assert getattr(stream_queries, name)(spark, scratch).count() == 0
+
+
+def test_a_small_snapshot_is_published_as_one_file(spark, scratch):
+    inbox, target = os.path.join(scratch, "inbox"), ResultTarget(path=os.path.join(scratch, "out"))
+    _drop_file(spark, inbox, EDGE_ROWS, "all.csv", time.time() - 100)
+    run_running_indicators(stream_reports_csv(spark, inbox), target, os.path.join(scratch, "ck"))
+    for name in ("population_at_risk", "risk_by_manufacturer"):
+        assert len([f for f in os.listdir(target.location(name)) if f.endswith(".parquet")]) == 1
