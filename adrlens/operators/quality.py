@@ -3,9 +3,9 @@
 Exact row identity uses all 30 columns: two rows are the same when every
 column is equal, a NULL matching a NULL. Spark's grouping already treats
 NULLs as equal and compares text exactly, so row identity is a ``groupBy``
-over all columns. Audits that need both row counts and distinct rows
-first collapse identical rows with a multiplicity, then aggregate those
-(much fewer) rows, which keeps every step partially aggregated.
+over all columns. Where only counts of distinct rows are wanted, two 64-bit
+hashes of a row stand for it, and identical rows are first collapsed with a
+multiplicity, which keeps every step partially aggregated.
 """
 
 from __future__ import annotations
@@ -61,6 +61,19 @@ def column_null_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def _versions(raw: DataFrame, *columns: str) -> DataFrame:
+    """The distinct rows of each report number, as ``columns`` and the number of ``copies``.
+
+    Rows are told apart by two independent 64-bit hashes over all columns, so
+    that only the named ones are shuffled. A hash passes over NULL, so it also
+    covers which columns are NULL.
+    """
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in RAW_COLUMNS])
+    hashes = {f"_hash{seed}": F.xxhash64(F.lit(seed), nulls, *RAW_COLUMNS) for seed in (1, 2)}
+    rows = raw.where(F.col("report_id").isNotNull()).withColumns(hashes)
+    return rows.groupBy("report_id", *columns, *hashes).agg(F.count(F.lit(1)).alias("copies")).drop(*hashes)
+
+
 def duplicate_report_audit(raw: DataFrame) -> DataFrame:
     """Report numbers on two or more rows, with distinct versions and date range."""
     rows = distinct_rows_with_counts(raw.where(F.col("report_id").isNotNull()))
@@ -80,7 +93,7 @@ def latest_report_versions(raw: DataFrame) -> DataFrame:
     it is a partial aggregate; a report number on very many rows is reduced
     within each task first.
     """
-    rows = raw.where(F.col("report_id").isNotNull()).select(*RAW_COLUMNS).distinct()
+    rows = _versions(raw, "receive_date", "serious", "is_fatal", "suspect_drug")
     latest = rows.groupBy("report_id").agg(
         F.count(F.lit(1)).alias("num_versions"),
         F.max(
