@@ -19,11 +19,6 @@ from adrlens.functions.terms import folded_term
 from adrlens.schema import RAW_COLUMNS
 
 
-def distinct_rows_with_counts(raw: DataFrame, name: str = "copies") -> DataFrame:
-    """Each distinct row once, with the number of input rows equal to it."""
-    return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias(name))
-
-
 def deduplicate_rows(raw: DataFrame) -> DataFrame:
     """Each distinct row once over all 30 columns, in the report layout."""
     return raw.select(*RAW_COLUMNS).dropDuplicates()
@@ -76,7 +71,7 @@ def _versions(raw: DataFrame, *columns: str) -> DataFrame:
 
 def duplicate_report_audit(raw: DataFrame) -> DataFrame:
     """Report numbers on two or more rows, with distinct versions and date range."""
-    rows = distinct_rows_with_counts(raw.where(F.col("report_id").isNotNull()))
+    rows = _versions(raw, "receive_date")
     audit = rows.groupBy("report_id").agg(
         F.sum("copies").alias("num_rows"),
         F.count(F.lit(1)).alias("num_distinct_rows"),

@@ -103,3 +103,21 @@ def test_ebgm_shrinks_toward_prior(spark):
     # A pair seen once with a large ratio is pulled far below it.
     lucky = got[(got.n == 1) & (got.observed_to_expected > 10 * prior_mean)]
     assert (lucky.ebgm < lucky.observed_to_expected / 2).all()
+
+
+def test_versions_are_told_apart_by_every_column_without_shuffling_them(spark):
+    from adrlens.operators import quality
+    from adrlens.schema import RAW_COLUMNS, RAW_SCHEMA
+
+    def row(**values):
+        return tuple(values.get(c) for c in RAW_COLUMNS)
+
+    first, second = row(report_id="A", brand_name="x"), row(report_id="A", drug_route="x")  # one text, in neighbouring columns
+    raw = spark.createDataFrame([first, first, second, row(report_id="B"), row(brand_name="x")], RAW_SCHEMA)
+    audit, latest = quality.duplicate_report_audit(raw), quality.latest_report_versions(raw)
+    assert [tuple(r)[:3] for r in audit.collect()] == [("A", 3, 2)]
+    assert {(r.report_id, r.num_versions) for r in latest.collect()} == {("A", 2), ("B", 1)}
+    for result in (audit, latest):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+        assert len(grouped) == 2 and not any("brand_name" in line for line in grouped)
