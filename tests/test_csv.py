@@ -154,3 +154,15 @@ def test_numbering_spreads_a_hot_key_and_copies(spark):
     assert max(sizes) < 1200 * 0.5
     ordered = [r.report_id for r in numbered.orderBy("row_index").collect()]
     assert ordered == sorted(ordered)
+
+
+def test_no_written_file_holds_more_reports_than_one_task_should_read(spark, scratch, monkeypatch):
+    import glob
+
+    from adrlens.sinks import csv_export
+    from tests.edge_rows import edge_frame
+
+    monkeypatch.setattr(csv_export, "REPORTS_PER_FILE", 4, raising=False)
+    reports = edge_frame(spark).coalesce(1)
+    csv_export.write_reports_csv(reports, f"{scratch}/out")
+    assert len(glob.glob(f"{scratch}/out/*.csv")) == -(-reports.count() // 4)
