@@ -7,7 +7,6 @@ only shuffle is the final grouped count, combined partially per task.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,9 +84,10 @@ def reaction_syndromes(raw: DataFrame, min_share: float = SYNDROME_SHARE) -> Dat
     total = rows.count()
     if total == 0:
         return raw.sparkSession.createDataFrame([], "reaction_terms string, num_terms int, num_rows long, lift double")
-    sets = stored(FPGrowth(itemsCol="terms", minSupport=min_share).fit(rows).freqItemsets, "term-sets")
-    shares = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("term"), (F.col("freq") / total).alias("share"))
-    large = sets.where(F.size("items") > 2).select(F.array_sort("items").alias("items"), "freq")
+    terms = rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    shares = stored(terms.where(F.col("n") >= min_share * total).select("term", (F.col("n") / total).alias("share")), "term-shares")
+    listed = stored(rows.where(F.size("terms") > 2).select(F.sort_array("terms").alias("terms")), "term-rows")
+    large = frequent_sets(listed, min_share * total).where(F.size("items") > 2)
     return (
         large.withColumn("term", F.explode("items"))
         .join(shares, "term")
@@ -98,3 +98,24 @@ def reaction_syndromes(raw: DataFrame, min_share: float = SYNDROME_SHARE) -> Dat
             (F.col("freq") / total / F.col("by_chance")).alias("lift"),
         )
     )
+
+
+def frequent_sets(rows: DataFrame, least: float) -> DataFrame:
+    """Each set of terms (``items``, sorted) that at least ``least`` rows list whole, and their number (``freq``).
+
+    ``rows`` has sorted lists of different ``terms``. Sets grow by one term a
+    pass, and only those that are frequent grow on. Each task counts the sets
+    of its own rows first, so only counts are shuffled, however many rows there are.
+    """
+    found = None
+    sets = rows.select("terms", F.array().cast("array<string>").alias("items"), F.lit(0).alias("next"))
+    while True:
+        later = F.slice("terms", F.col("next") + 1, F.size("terms"))
+        grown = sets.select("terms", "items", "next", F.posexplode(later).alias("step", "term")).select(
+            "terms", F.concat("items", F.array("term")).alias("items"), (F.col("next") + F.col("step") + 1).alias("next")
+        )
+        frequent = stored(grown.groupBy("items").agg(F.count("*").alias("freq")).where(F.col("freq") >= least), "term-sets")
+        found = frequent if found is None else found.union(frequent)
+        if frequent.isEmpty():
+            return found
+        sets = grown.where(F.col("next") < F.size("terms")).join(F.broadcast(frequent.select("items")), "items", "left_semi")

@@ -10,7 +10,7 @@ from adrlens.operators.cases import case_level_signals
 from adrlens.operators.linkage import probable_duplicate_reports
 from adrlens.operators.monitoring import CUT_COST, drug_report_level_shifts, level_starts, weekly_signal_monitoring
 from adrlens.operators.periodic import periodic_safety_tables
-from adrlens.operators.terms import reaction_syndromes
+from adrlens.operators.terms import frequent_sets, reaction_syndromes
 from adrlens.sinks.results import ResultTarget, read_result
 from adrlens.streaming.keyed import SILENCES, start_silence_watch
 
@@ -125,6 +125,13 @@ def test_syndromes_are_all_larger_sets_of_frequent_terms(spark):
     assert reaction_syndromes(rows.limit(0)).collect() == []
 
 
+def test_frequent_sets_grow_no_further_than_they_are_frequent(spark):
+    long_lists = [[f"{i:03d}-{t:02d}" for t in range(60)] for i in range(4)]
+    rows = spark.createDataFrame([(t,) for t in [["a", "b", "c"]] * 5 + [["a", "c", "d"]] * 3 + long_lists], "terms array<string>")
+    got = {("".join(r["items"]), r.freq) for r in frequent_sets(rows, 5).collect()}
+    assert got == {("a", 8), ("b", 5), ("c", 8), ("ab", 5), ("ac", 8), ("bc", 5), ("abc", 5)}
+
+
 def test_periodic_tables_count_each_report_once_on_every_level(spark):
     rows = [
         ("1", "2023-05-01", "Acme.", "A", "Rash", "No"), ("1", "2024-05-01", "ACME", "A", "Rash", "Yes"), ("1", "2024-05-01", "Acme", "B", "Rash", "No"),
