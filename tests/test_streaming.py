@@ -12,6 +12,7 @@ from adrlens.operators import indicators as ind
 from adrlens.operators.normalize import normalize_reports
 from adrlens.plans import stream_queries
 from adrlens.schema import RAW_SCHEMA
+from adrlens.session import SMALL_STATE
 from adrlens.sinks.csv_export import write_reports_csv
 from adrlens.sinks.results import ResultTarget, read_result
 from adrlens.sources.csv_reports import stream_reports_csv
@@ -274,3 +275,11 @@ def test_a_small_snapshot_is_published_as_one_file(spark, scratch):
     run_running_indicators(stream_reports_csv(spark, inbox), target, os.path.join(scratch, "ck"))
     for name in ("population_at_risk", "risk_by_manufacturer"):
         assert len([f for f in os.listdir(target.location(name)) if f.endswith(".parquet")]) == 1
+
+
+def test_running_indicators_that_take_single_files_keep_few_state_partitions(spark, scratch):
+    spark.createDataFrame([("1",), ("2",)], "report_id string").write.parquet(f"{scratch}/drug_event_reports.parquet")
+    target = stream_queries._running(spark, scratch, ["population_at_risk"], files_per_trigger=1)
+    state = os.path.join(target.path.removeprefix("file:"), "..", "checkpoint", "state", "0")
+    assert len([p for p in os.listdir(state) if p.isdigit()]) == SMALL_STATE
+    assert [r.num_reports for r in read_result(spark, "population_at_risk", target).collect()] == [2]
