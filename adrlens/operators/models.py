@@ -23,12 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrlens.functions.terms import reaction_terms
+from adrlens.session import session_setting
 
 # Widths of the hashed feature blocks: categorical and numeric fields,
 # and each list of terms.
 HASH_FEATURES = 1 << 15
 TERM_FEATURES = 1 << 14
 
+# Stored bytes of reports that one task of a fit reads.
+TRAINING_SPLIT = 32 << 20
+
 # Columns that describe the outcome being predicted and so may not be
 # features of the fatality model.
 FATALITY_EXCLUDED = (
@@ -105,6 +109,16 @@ def _prepare(raw: DataFrame, term_columns) -> DataFrame:
     return out
 
 
+def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit on rows that are read in small pieces.
+
+    The regression keeps the hashed features of each piece in memory itself,
+    and those take many times the room of the compressed columns.
+    """
+    with session_setting(train.sparkSession, "spark.sql.files.maxPartitionBytes", TRAINING_SPLIT):
+        return pipeline.fit(train)
+
+
 def _positive_probability(scored: DataFrame) -> F.Column:
     return vector_to_array(F.col("probability"))[1]
 
@@ -175,11 +189,9 @@ def fit_severity_model(raw: DataFrame, model_path: str, max_iter: int = 40) -> F
     """Fit P(answer is 'Yes') from criteria flags, drug and reaction; save; score accuracy."""
     data = _severity_prepare(raw).withColumn("label", severity_label())
     train = data.where(F.col("label").isNotNull() & ~F.coalesce(severity_test_rows(), F.lit(False)))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     stages = _feature_stages(SEVERITY_CATEGORICAL + BAND_COLUMNS, NUMERIC, ["serious_flags", "reactions"])
     lr = LogisticRegression(maxIter=max_iter, regParam=1e-3, standardization=False)
-    model = Pipeline(stages=stages + [lr]).fit(train)
-    train.unpersist()
+    model = _fit(Pipeline(stages=stages + [lr]), train)
     model.write().overwrite().save(model_path)
     return FittedModel(model_path, "held_out_accuracy", severity_accuracy(raw, model_path))
 

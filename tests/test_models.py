@@ -66,3 +66,13 @@ def test_clusters_separate_distinct_reaction_mixes(spark, k):
     raw = spark.createDataFrame(rows, RAW_SCHEMA)
     got = {r.drug_name: r.cluster for r in models.drug_reaction_profile_clusters(raw, k=k).collect()}
     assert got["D1"] == got["D2"] and got["D3"] == got["D4"] and got["D1"] != got["D3"]
+
+
+def test_models_are_fitted_on_small_pieces_of_the_reports(spark):
+    class Fit:
+        def fit(self, train):
+            return train.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert models._fit(Fit(), spark.range(1)) == str(models.TRAINING_SPLIT)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
