@@ -135,11 +135,10 @@ def fit_fatality_model(raw: DataFrame, model_path: str, max_iter: int = 40) -> F
     """Fit P(fatal) on training rows, save it, and score the held-out AUC."""
     data = _prepare(raw, ["reactions", "drug_indication"])
     train = data.where(~F.coalesce(fatality_test_rows(), F.lit(False)) & F.col("is_fatal").isNotNull())
-    train = train.withColumn("label", F.col("is_fatal").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = train.withColumn("label", F.col("is_fatal").cast("double"))
     stages = _feature_stages(CATEGORICAL + BAND_COLUMNS, NUMERIC, ["reactions", "drug_indication"])
     lr = LogisticRegression(maxIter=max_iter, regParam=1e-4, elasticNetParam=0.0, standardization=False)
-    model = Pipeline(stages=stages + [lr]).fit(train)
-    train.unpersist()
+    model = _fit(Pipeline(stages=stages + [lr]), train)
     model.write().overwrite().save(model_path)
     auc = fatality_auc(raw, model_path)
     return FittedModel(model_path, "held_out_auc", auc)
