@@ -17,7 +17,7 @@ from adrlens.sinks.csv_export import write_reports_csv
 from adrlens.sinks.results import ResultTarget, read_result
 from adrlens.sources.csv_reports import stream_reports_csv
 from adrlens.streaming import keyed
-from adrlens.streaming.indicators import run_running_indicators, start_running_indicators
+from adrlens.streaming.indicators import RUNNING_TABLE, published_running_indicators, run_running_indicators, run_running_table, start_running_indicators
 from tests.conftest import assert_same_rows, data_dir
 from tests.edge_rows import EDGE_ROWS, edge_frame
 
@@ -283,3 +283,24 @@ def test_running_indicators_that_take_single_files_keep_few_state_partitions(spa
     state = os.path.join(target.path.removeprefix("file:"), "..", "checkpoint", "state", "0")
     assert len([p for p in os.listdir(state) if p.isdigit()]) == SMALL_STATE
     assert [r.num_reports for r in read_result(spark, "population_at_risk", target).collect()] == [2]
+
+
+def test_small_files_update_all_running_results_in_one_task(spark, scratch):
+    inbox, out, checkpoint = (os.path.join(scratch, name) for name in ("inbox", "out", "ck"))
+    now = time.time() - 1000
+    os.makedirs(inbox)
+    with open(os.path.join(inbox, "empty.csv"), "w") as fh:
+        fh.write(",".join(RAW_SCHEMA.names) + "\n")
+    assert run_running_table(stream_reports_csv(spark, inbox), out, checkpoint).count() == 0
+    assert not os.path.exists(os.path.join(out, RUNNING_TABLE))
+
+    for k in range(3):
+        _drop_file(spark, inbox, EDGE_ROWS[3 * k:3 * k + 3], f"{k}.csv", now + k)
+    got = run_running_table(stream_reports_csv(spark, inbox), out, checkpoint)
+    assert len([b for b in os.listdir(os.path.join(checkpoint, "commits")) if b.isdigit()]) == 4
+    assert [p for p in os.listdir(os.path.join(checkpoint, "state", "0")) if p.isdigit()] == ["0"]
+    assert len([f for f in os.listdir(os.path.join(out, RUNNING_TABLE)) if f.endswith(".parquet")]) == 1
+
+    target = ResultTarget(path=os.path.join(scratch, "apart"))
+    run_running_indicators(stream_reports_csv(spark, inbox), target, os.path.join(scratch, "ck-apart"))
+    assert_same_rows(got.toPandas(), published_running_indicators(spark, target).toPandas())
