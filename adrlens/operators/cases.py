@@ -70,20 +70,25 @@ def case_level_signals(raw: DataFrame, min_cases: int = 3) -> DataFrame:
     known = clean_reports(raw, carry=("patient_sex",)).where("report_id IS NOT NULL")
     rows = stored(known.select("report_id", *CASE_FIELDS).distinct(), "case-rows")
     described = rows.dropna(subset=list(CASE_FIELDS))
-    first = described.groupBy(*CASE_FIELDS).agg(F.min("report_id").alias("b"))
+    # Only descriptions that different numbers share link anything.
+    first = described.groupBy(*CASE_FIELDS).agg(F.min("report_id").alias("b"), F.max("report_id").alias("last")).where("b < last").drop("last")
     groups = components(described.join(first, list(CASE_FIELDS)).select(F.col("report_id").alias("a"), "b"))
-    cases = rows.join(groups.withColumnRenamed("id", "report_id"), "report_id", "left").withColumn("case_id", F.coalesce("component_id", "report_id"))
-    complete = cases.groupBy("case_id").agg(F.count("drug_name").alias("drugs"), F.count("adverse_event").alias("events")).where("drugs > 0 AND events > 0")
-    cases = stored(cases.join(complete.select("case_id"), "case_id").select("case_id", "drug_name", "adverse_event"), "cases")
+    numbered = rows.join(groups.withColumnRenamed("id", "report_id"), "report_id", "left")
+    # One row per case with its drugs and reactions, so that every count below is a single pass.
+    cases = numbered.groupBy(F.coalesce("component_id", "report_id").alias("case_id")).agg(
+        F.collect_set("drug_name").alias("drugs"), F.collect_set("adverse_event").alias("events")
+    )
+    cases = stored(cases.where("size(drugs) > 0 AND size(events) > 0").select("drugs", "events"), "cases")
 
-    drugs, events = (cases.select("case_id", c).dropna().distinct() for c in ("drug_name", "adverse_event"))
-    total = complete.count()
+    drugs, events = cases.select(F.explode("drugs").alias("drug_name"), "events"), cases.select(F.explode("events").alias("adverse_event"))
+    pairs = drugs.select("drug_name", F.explode("events").alias("adverse_event"))
+    total = cases.count()
     a, drug, event = F.col("num_cases"), F.col("of_drug"), F.col("of_event")
     others = event - a
     prr = F.when(others > 0, (a / drug) / F.try_divide(others, total - drug))
     error = F.sqrt(1 / a - 1 / drug + F.try_divide(F.lit(1), others) - F.try_divide(F.lit(1), total - drug))
     return (
-        drugs.join(events, "case_id").groupBy("drug_name", "adverse_event").agg(F.count("*").alias("num_cases")).where(a >= min_cases)
+        pairs.groupBy("drug_name", "adverse_event").agg(F.count("*").alias("num_cases")).where(a >= min_cases)
         .join(drugs.groupBy("drug_name").agg(F.count("*").alias("of_drug")), "drug_name")
         .join(events.groupBy("adverse_event").agg(F.count("*").alias("of_event")), "adverse_event")
         .select("drug_name", "adverse_event", "num_cases", prr.alias("prr"), (prr * F.exp(-1.96 * error)).alias("prr_lower"))

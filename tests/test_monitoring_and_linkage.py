@@ -159,6 +159,15 @@ def test_case_signals_count_a_case_once(spark):
     assert [tuple(r) for r in alone] == [("A", "RASH", 6, None, None)]
 
 
+def test_case_signals_are_counted_without_joining_cases_to_cases(spark):
+    columns = "report_id receive_date suspect_drug primary_reaction country patient_age_years patient_sex"
+    rows = [(str(i), "2024-01-05", "A", "Rash", "US", 40.0 + i, "F") for i in range(3)]
+    rows += [("0", "2024-02-01", "B", None, None, None, None), ("4", "2024-02-01", "B", None, None, None, None)]
+    signals = case_level_signals(reports(spark, rows, columns))
+    assert [tuple(r)[:3] for r in signals.collect()] == [("A", "RASH", 3)]
+    assert "case_id" not in signals._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_late_reports_withdraw_a_silence_also_after_a_restart(spark, scratch):
     def deliver(rows):
         table = reports(spark, rows, "report_id receive_date manufacturer")
