@@ -12,6 +12,7 @@ from adrlens.operators.cleanup import clean_reports
 from adrlens.session import stored
 
 FIELDS = ("drug_name", "adverse_event", "receive_day", "age_years", "country", "patient_sex")
+FEW_VALUES = ("country", "patient_sex")
 MOST_CHANCE_MATCHES = 0.01
 #: Keys are made a little too generously, so that rounding never hides a pair; the pairs are then checked exactly.
 _SLACK = 1e-9
@@ -50,23 +51,28 @@ def probable_duplicate_reports(raw: DataFrame, most_chance_matches: float = MOST
     rows = clean_reports(raw, carry=("patient_sex",)).where("report_id IS NOT NULL")
     rows = stored(rows.select("report_id", *FIELDS, F.unhex(F.md5(F.to_json(F.struct(*FIELDS)))).alias("profile")), "profiles")
     reports = rows.select(F.count_distinct("report_id")).first()[0]
-    profiles = rows.select("profile", *FIELDS).dropDuplicates(["profile"])
+    repeated = (F.min("report_id") < F.max("report_id")).alias("repeated")
+    profiles = rows.groupBy("profile", *FIELDS).agg(repeated)
     given = rows.select([F.count(f).alias(f) for f in FIELDS]).first()
     for f in FIELDS:
         shares = rows.where(F.col(f).isNotNull()).groupBy(f).agg((F.count("*") / F.lit(max(given[f], 1))).alias(f"share_{f}"))
-        profiles = profiles.join(shares, f, "left")
+        # Few values would put all profiles in few tasks, if these were dealt out by value.
+        profiles = profiles.join(F.broadcast(shares) if f in FEW_VALUES else shares, f, "left")
     profiles = stored(profiles, "shares")
 
     keys = profiles.select("profile", F.explode(_telling_keys(reports, most_chance_matches)).alias("key"))
     met = keys.withColumnRenamed("profile", "a").join(keys.withColumnRenamed("profile", "b"), "key").where("a < b").select("a", "b").distinct()
-    same = profiles.select(F.col("profile").alias("a"), F.col("profile").alias("b"))
+    # A profile of a single report has no pair within itself.
+    same = profiles.where("repeated").select(F.col("profile").alias("a"), F.col("profile").alias("b"))
 
     def side(name: str) -> DataFrame:
         return profiles.select(F.col("profile").alias(name), F.struct(*FIELDS, *[f"share_{f}" for f in FIELDS]).alias(f"of_{name}"))
 
     agree = {f: F.col(f"of_a.{f}") == F.col(f"of_b.{f}") for f in FIELDS}
     differing = sum((F.when(~same_value, 1).otherwise(0) for same_value in agree.values()), F.lit(0))
-    chance = _product([F.when(same_value, F.col(f"of_a.share_{f}")).otherwise(1.0) for f, same_value in agree.items()], reports)
+    # Equal values have equal shares. Reading both lets Spark shuffle the profiles once for both sides.
+    shares = {f: F.least(f"of_a.share_{f}", f"of_b.share_{f}") for f in FIELDS}
+    chance = _product([F.when(same_value, shares[f]).otherwise(1.0) for f, same_value in agree.items()], reports)
     matches = (
         met.union(same).join(side("a"), "a").join(side("b"), "b")
         .where(differing <= 1)

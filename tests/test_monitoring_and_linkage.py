@@ -180,3 +180,11 @@ def test_late_reports_withdraw_a_silence_also_after_a_restart(spark, scratch):
     a, b, c = DAY(2024, 1, 1), DAY(2024, 2, 1), DAY(2024, 3, 31)
     assert deliver([("1", str(a), "Acme."), ("2", str(b), "acme"), ("3", str(c), "Other"), (None, "2024-12-01", "Other")]) == {("ACME", a, b, 31), ("ACME", b, None, 59)}
     assert deliver([("4", "15/01/2024", "ACME"), ("4", "15/01/2024", "ACME"), ("5", "20240302", "Acme")]) == set()
+
+
+def test_only_profiles_of_several_reports_are_paired_with_themselves(spark):
+    columns = "report_id receive_date suspect_drug primary_reaction country patient_age_years patient_sex"
+    rows = [(str(i), f"2024-01-{i + 1:02}", f"Drug{i}", f"Event{i}", "US", 40.0 + i, "F") for i in range(25)]
+    pairs = probable_duplicate_reports(reports(spark, [*rows, ("again", *rows[0][1:])], columns), most_chance_matches=1.0)
+    assert [tuple(r)[:2] for r in pairs.collect()] == [("0", "again")]
+    assert "repeated" in pairs._jdf.queryExecution().optimizedPlan().toString()
