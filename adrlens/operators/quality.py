@@ -19,9 +19,26 @@ from adrlens.functions.terms import folded_term
 from adrlens.schema import RAW_COLUMNS
 
 
+#: Bits that mark the hashes of repeated rows; every task gets all of them.
+MARKS = 1 << 25
+
+
 def deduplicate_rows(raw: DataFrame) -> DataFrame:
-    """Each distinct row once over all 30 columns, in the report layout."""
-    return raw.select(*RAW_COLUMNS).dropDuplicates()
+    """Each distinct row once over all 30 columns, in the report layout.
+
+    Equal rows have equal hashes, so a row whose hash occurs once is distinct
+    and stays where it is. Hashes that occur again each set one bit of
+    ``MARKS``, and only rows whose bit is set are shuffled and compared in
+    full. Two hashes may share a bit, which costs a comparison but no row.
+    """
+    rows = raw.select(*RAW_COLUMNS)
+    row_hash = F.xxhash64(*RAW_COLUMNS)
+    word, bit = F.pmod(F.shiftright("_hash", 6), F.lit(MARKS // 64)), F.col("_hash").bitwiseAND(F.lit(63)).cast("int")
+    repeated = rows.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    marks = repeated.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    marked = rows.withColumn("_hash", row_hash).withColumn("_word", word).join(F.broadcast(marks), "_word", "left")
+    again = F.getbit(F.coalesce("_bits", F.lit(0).cast("long")), bit) == 1
+    return marked.where(~again).select(*RAW_COLUMNS).union(marked.where(again).select(*RAW_COLUMNS).dropDuplicates())
 
 
 def serious_value_audit(raw: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 from adrlens.operators.cases import duplicate_case_resolution, followup_escalations
 from adrlens.operators.cleanup import clean_reports
 from adrlens.operators.disproportionality import age_sex_adjusted_signals
+from adrlens.schema import RAW_COLUMNS, RAW_SCHEMA
 from adrlens.sources.feed import redelivered_files
 
 
@@ -59,3 +60,17 @@ def test_repeated_deliveries_name_the_earliest_copy(spark):
     contents = {1: ["h", "a", "b"], 2: ["h", "a", "b"], 3: ["h", "a", "b"], 4: ["h", "b", "a"], 5: ["h", "\r"], 6: ["h", "\r"], 7: ["H", "a", "b"]}
     lines = spark.createDataFrame([(i, n, t) for i, c in contents.items() for n, t in enumerate(c, 1)], "file_id long, line_no int, line string")
     assert {tuple(r) for r in redelivered_files(files, lines).collect()} == {(1, 2, 3), (3, 2, 3)}
+
+
+def test_only_rows_that_may_repeat_are_moved_to_find_copies(spark):
+    from adrlens.operators.quality import deduplicate_rows
+
+    # Made-up weights: 0.0 and -0.0 are one value, and so is every NaN.
+    single = [(f"{i:04d}", None if i % 2 else "x", float(i)) for i in range(500)]
+    several = [("r", None, 0.0), ("r", None, -0.0), ("r", "", 0.0), ("n", None, float("nan")), ("n", None, float("nan")), (None, None, None), (None, None, None)]
+    nulls = {c: None for c in RAW_COLUMNS}
+    rows = [tuple((nulls | {"report_id": i, "serious": s, "patient_weight_kg": w}).values()) for i, s, w in single + several]
+    found = [(r.report_id, r.serious, str(r.patient_weight_kg).lstrip("-")) for r in deduplicate_rows(spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1)).collect()]
+    assert sorted(found, key=str) == sorted({(i, s, str(w).lstrip("-")) for i, s, w in single + several}, key=str)
+    in_place = [i for i, _, _ in found if i and i.isdigit()]
+    assert in_place == sorted(in_place)
