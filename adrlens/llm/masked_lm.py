@@ -153,9 +153,9 @@ def fit_masked_lm(docs: DataFrame, rounds: int = ROUNDS) -> Network:
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
 
     counts = stored(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    known = counts.where(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
+    known = counts.where(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "word").limit(VOCABULARY).toArrow()
     different, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    net = start_network(known["word"].to_numpy(np.int64).view(np.uint64), known["n"].to_numpy(float), different - len(known), total - int(known["n"].sum()))
+    net = start_network(known["word"].to_numpy().view(np.uint64), known["n"].to_numpy().astype(float), different - len(known), total - int(known["n"].to_numpy().sum()))
     columns = [f"w{i}" for i in range(WIDTH)]
 
     for turn in range(rounds):
@@ -181,9 +181,11 @@ def fit_masked_lm(docs: DataFrame, rounds: int = ROUNDS) -> Network:
             yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(learned[rows]), *map(pa.array, weights.T.copy())], ["row", "learned", *columns])
 
         schema = "row long, learned double, " + ", ".join(f"{c} double" for c in columns)
-        means = texts.mapInArrow(learn, schema).groupBy("row").agg(*[(F.sum(c) / F.sum("learned")).alias(c) for c in columns]).toPandas()
+        means = texts.mapInArrow(learn, schema).groupBy("row").agg(*[(F.sum(c) / F.sum("learned")).cast("float").alias(c) for c in columns]).toArrow()
         weights = net.weights.copy()
-        weights[means["row"].to_numpy(np.int64)] = means[columns].to_numpy(np.float32)
+        rows = means["row"].to_numpy()
+        for i, c in enumerate(columns):
+            weights[rows, i] = means[c].to_numpy()
         net = Network(net.hashes, net.ranks, net.starts, net.n_rare, weights)
     return net
 

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,15 @@ def test_rare_words_are_expected_where_their_neighbours_are(spark):
     assert abs(np.exp(every_word).sum() - 1) < 0.01
 
 
+def test_fitting_holds_few_copies_of_the_network_in_memory(spark):
+    docs = spark.range(600).selectExpr("concat_ws(' ', transform(sequence(1, 100), i -> concat('w', (id * 100 + i) % 10000))) AS text")
+    tracemalloc.start()
+    net = fit_masked_lm(docs)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(net.hashes) == 10000 and most < 10 * net.weights.nbytes
+
+
 def test_a_text_on_a_third_of_all_rows_keeps_the_training_rows_bounded(spark, monkeypatch):
     prose = "The river runs past the old mill, and children play on its banks until the evening bell rings."
     rows = [(i, prose if i % 3 == 0 else f"{prose} Number {i} of the houses there is empty.") for i in range(3000)]
