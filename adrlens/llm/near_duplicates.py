@@ -119,8 +119,8 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch], length: int, sketches: int)
             profiles = pa.array([zlib.compress(p.tobytes(), 1) for p in word_profiles(words)], pa.binary())
             marks = pa.array([m.tobytes() for m in found.astype(np.uint32)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("digest"), lists, pa.array(np.diff(words.offsets), pa.int64()), profiles, marks],
-                ["doc_id", "digest", "sketches", "n_words", "profile", "marks"],
+                [part.column("doc_id"), lists, pa.array(np.diff(words.offsets), pa.int64()), profiles, marks],
+                ["doc_id", "sketches", "n_words", "profile", "marks"],
             )
 
 
@@ -185,15 +185,18 @@ def _still_apart(pairs: DataFrame, joined: DataFrame, a: str, b: str) -> DataFra
     return pairs.join(of_a, a, "left").join(of_b, b, "left").where(F.coalesce("at_a", a) != F.coalesce("at_b", b))
 
 
-def _as_links(joined: DataFrame) -> DataFrame:
-    return joined.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
+def _join_alike(joined: DataFrame, pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The groups after those of the pairs whose texts are alike have been joined.
 
-
-def _join_alike(links: DataFrame, pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Components of the links and of those pairs whose texts are alike."""
+    Only groups that such a pair connects are looked at again, not their members.
+    """
     pairs = stored(pairs, "pairs")
     of_pairs = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id", "left_semi")
-    return stored(components(links.union(_alike(pairs, stored(of_pairs, "texts"), similarity))), "joined")
+    alike = _still_apart(_alike(pairs, stored(of_pairs, "texts"), similarity), joined, "a", "b")
+    moved = stored(components(alike.select(F.coalesce("at_a", "a").alias("a"), F.coalesce("at_b", "b").alias("b"))), "moved")
+    before = joined.join(moved.select(F.col("id").alias("component_id"), F.col("component_id").alias("into")), "component_id", "left")
+    new = moved.join(joined, "id", "left_anti")
+    return stored(before.select("id", F.coalesce("into", "component_id").alias("component_id")).union(new), "joined")
 
 
 def _apart_in_sketches(shared: DataFrame, joined: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
@@ -235,36 +238,41 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     sketches = sketches or sketches_needed(similarity, shingle_words)
     lower = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
     known = lower.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    digests = known.select("doc_id", F.unhex(F.md5("text")).alias("digest"))
+    # The smallest id of each text stands for all of its copies, which take no part in what follows.
+    firsts = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("first")), "firsts")
+    homes = stored(digests.join(firsts, "digest").groupBy("doc_id").agg(F.min("first").alias("home"), F.collect_set("first").alias("firsts")), "homes")
+    same_id = homes.where(F.size("firsts") > 1).select(F.col("home").alias("a"), F.explode("firsts").alias("b"))
+    one_each = known.withColumn("digest", F.unhex(F.md5("text"))).join(firsts.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi")
     sketched = stored(
-        known.select("doc_id", F.unhex(F.md5("text")).alias("digest"), "text").mapInArrow(
-            lambda b: _sketch_rows(b, shingle_words, sketches), "doc_id long, digest binary, sketches array<long>, n_words long, profile binary, marks binary"
+        one_each.select("doc_id", "text").mapInArrow(
+            lambda b: _sketch_rows(b, shingle_words, sketches), "doc_id long, sketches array<long>, n_words long, profile binary, marks binary"
         ),
         "sketches",
     )
-    # The smallest id of each text stands for all of its copies.
-    texts = stored(sketched.groupBy("digest").agg(F.min("doc_id").alias("first")), "copies")
-    copies = sketched.select("doc_id", "digest").join(texts, "digest").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    one_each = sketched.join(texts.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-    places = one_each.select("doc_id", F.explode("sketches").alias("sketch")).where("sketch <> 0")
-    # The text of a sketch that shares most sketches with others is its centre: the one that the others are edits of.
+    # Dealt out by sketch once, for the counts as well as for the join with them.
+    places = sketched.select("doc_id", F.explode("sketches").alias("sketch")).where("sketch <> 0").repartition("sketch")
     counts = places.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(places.join(counts, "sketch"), "shared")
+    # Only these texts are ever aligned.
+    texts = stored(known.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    # The text of a sketch that shares most sketches with others is its centre: the one that the others are edits of.
     ranked = shared.join(shared.groupBy("doc_id").agg(F.sum("n").alias("links")), "doc_id")
     centres = ranked.groupBy("sketch").agg(F.max(F.struct("links", (-F.col("doc_id")).alias("id"))).alias("most")).select("sketch", (-F.col("most.id")).alias("centre"))
     near = stored(shared.join(centres, "sketch").where("doc_id <> centre").groupBy("doc_id", "centre").agg(F.count("*").alias("sketches")), "near")
     nearest = near.groupBy("doc_id").agg(F.max(F.struct("sketches", (-F.col("centre")).alias("id"))).alias("most")).select("doc_id", (-F.col("most.id")).alias("centre"))
     tried = _ordered(nearest, "doc_id", "centre")
-    joined = _join_alike(copies, tried, known, similarity)
+    joined = _join_alike(stored(components(same_id), "joined"), tried, texts, similarity)
     # Texts that this leaves apart from the centre of another of their sketches are compared with that too.
     left = _ordered(_still_apart(near, joined, "doc_id", "centre"), "doc_id", "centre").subtract(tried)
-    joined = _join_alike(_as_links(joined), left, known, similarity)
+    joined = _join_alike(joined, left, texts, similarity)
     # Then each text with those that seem nearest to it among all that share a sketch: first with one, then with the others.
-    profiles = one_each.select("doc_id", "n_words", "profile", "marks").dropDuplicates(["doc_id"])
+    profiles = sketched.select("doc_id", "n_words", "profile", "marks").dropDuplicates(["doc_id"])
     possible = stored(_apart_in_sketches(shared, joined, profiles, similarity), "possible")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("edits", "other"))
     first = _ordered(possible.withColumn("place", place).where("place = 1"), "doc_id", "other")
-    joined = _join_alike(_as_links(joined), first, known, similarity)
+    joined = _join_alike(joined, first, texts, similarity)
     rest = _ordered(_still_apart(possible, joined, "doc_id", "other"), "doc_id", "other").subtract(first)
-    joined = _join_alike(_as_links(joined), rest, known, similarity)
-    groups = joined.withColumnRenamed("id", "doc_id")
-    return lower.select("doc_id").join(groups, "doc_id", "left").select("doc_id", F.coalesce("component_id", "doc_id").alias("group_id"))
+    joined = _join_alike(joined, rest, texts, similarity)
+    groups = homes.select("doc_id", "home").join(joined.withColumnRenamed("id", "home"), "home", "left").select("doc_id", F.coalesce("component_id", "home").alias("group"))
+    return lower.select("doc_id").join(groups, "doc_id", "left").select("doc_id", F.coalesce("group", "doc_id").alias("group_id"))

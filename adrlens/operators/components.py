@@ -19,10 +19,13 @@ def components(links: DataFrame) -> DataFrame:
     first, which settles stars around their smallest id at once, and then a
     pseudorandom one, so that long chains shrink by a constant factor each
     round too. Every round is written to the shared folder; nothing is
-    gathered in one task or on the driver. Null ids and self-links are ignored.
+    gathered in one task or on the driver. The moves are chained from the last
+    round, which has the fewest ids, back to the first, so that following them
+    costs no more for each further round than the ids still left in it. Null
+    ids and self-links are ignored.
     """
     links = stored(links.select("a", "b").where("a <> b").distinct(), "links")
-    at = None
+    rounds = []
     for turn in count():
         if links.isEmpty():
             break
@@ -31,9 +34,7 @@ def components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         nearest = both.groupBy("a").agg(F.min(F.struct(order.alias("o"), F.col("b").alias("id"))).alias("near"))
         moves = stored(nearest.select(F.col("a").alias("id"), F.least("near", F.struct(own.alias("o"), F.col("a").alias("id")))["id"].alias("to")), "moves")
-        at = moves if at is None else stored(
-            at.join(moves.select(F.col("id").alias("to"), F.col("to").alias("next")), "to", "left").select("id", F.coalesce("next", "to").alias("to")), "places"
-        )
+        rounds.append(moves)
         links = stored(
             links.join(moves.select(F.col("id").alias("a"), F.col("to").alias("to_a")), "a")
             .join(moves.select(F.col("id").alias("b"), F.col("to").alias("to_b")), "b")
@@ -42,6 +43,10 @@ def components(links: DataFrame) -> DataFrame:
             .distinct(),
             "links",
         )
-    if at is None:
+    if not rounds:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
+    at = rounds.pop()
+    while rounds:
+        later = at.select(F.col("id").alias("to"), F.col("to").alias("next"))
+        at = stored(rounds.pop().join(later, "to", "left").select("id", F.coalesce("next", "to").alias("to")), "places")
     return at.join(at.groupBy("to").agg(F.min("id").alias("component_id")), "to").select("id", "component_id")

@@ -159,3 +159,24 @@ def test_short_texts_with_an_edit_are_found(spark):
         rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join(edited(draw, text, 1, vocabulary)))]
     groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sum(r.group_id < r.doc_id for r in groups) >= 0.95 * 400
+
+
+def test_following_moves_costs_little_more_than_one_row_an_id(spark, monkeypatch):
+    from adrlens.operators import components as module
+
+    followed, stored = [], module.stored
+    monkeypatch.setattr(module, "stored", lambda df, label: followed.append(df.count() if label == "places" else 0) or stored(df, label))
+    found = components(spark.range(2000).selectExpr("id AS a", "id + 1 AS b")).collect()
+    assert {r.id: r.component_id for r in found} == dict.fromkeys(range(2001), 0)
+    assert sum(followed) < 4 * 2000
+
+
+def test_copies_of_a_text_are_sketched_once_and_share_its_group(spark, monkeypatch):
+    sketched, stored = [], near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, label: sketched.append(df.count() if label == "sketches" else 0) or stored(df, label))
+    text = " ".join(f"w{i}" for i in range(60))
+    # Document 7 comes with two texts, so the copies of both belong together.
+    rows = [(i, text) for i in range(10, 60)] + [(i, "another text " * 10) for i in range(5, 9)] + [(7, text), (99, text + " more")]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in groups) == sorted(i for i, _ in rows) and {r.group_id for r in groups} == {5}
+    assert sum(sketched) == 3
