@@ -250,9 +250,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
         ),
         "sketches",
     )
-    # Dealt out by sketch once, for the counts as well as for the join with them.
+    # Dealt out by sketch once, for the counts as well as for the join with them; so both read the same columns.
     places = sketched.select("doc_id", F.explode("sketches").alias("sketch")).where("sketch <> 0").repartition("sketch")
-    counts = places.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
+    counts = places.groupBy("sketch").agg(F.count("doc_id").alias("n")).where("n > 1")
     shared = stored(places.join(counts, "sketch"), "shared")
     # Only these texts are ever aligned.
     texts = stored(known.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
